@@ -24,6 +24,8 @@ from labflow import schemas
 from labflow.sources.conform import read_quotes
 
 _CELL_REF = re.compile(r"([A-Z]+)(\d*)")
+# Spreadsheet text escapes a character XML cannot carry as _xHHHH_ (hex).
+_XML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def _local(tag: str) -> str:
@@ -55,7 +57,7 @@ def _text_of(element: ElementTree.Element) -> str:
             continue
         if name == "t" and node.text:
             parts.append(node.text)
-    return "".join(parts)
+    return _XML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), "".join(parts))
 
 
 def _first_sheet_path(archive: zipfile.ZipFile) -> str:
