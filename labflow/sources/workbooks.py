@@ -49,14 +49,14 @@ def _number_text(raw: str) -> str:
 
 
 def _text_of(element: ElementTree.Element) -> str:
-    """All text runs of a string item, skipping phonetic hints."""
+    """Text of a string item: its own text or its runs' text (phonetic hints skipped)."""
     parts = []
-    for node in element.iter():
-        name = _local(node.tag)
-        if name == "rPh":
-            continue
-        if name == "t" and node.text:
-            parts.append(node.text)
+    for child in element:
+        name = _local(child.tag)
+        if name == "t":
+            parts.append(child.text or "")
+        elif name == "r":
+            parts.extend(sub.text or "" for sub in child if _local(sub.tag) == "t")
     return _XML_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), "".join(parts))
 
 
