@@ -97,14 +97,24 @@ def sample_library_pairs(sample: DataFrame, library: DataFrame) -> DataFrame:
     A sample without such a library keeps one row with NULL library columns;
     a library entered twice gives two rows; NULL names never match. Library
     columns come out prefixed ``lib_``; ``library_row_id`` is the library id.
+
+    Samples whose project id or name is NULL cannot match, so they skip the
+    join instead of all hashing into one shuffle partition.
     """
-    lib = library.select(
-        F.col("id").alias("library_row_id"), F.col("project_id").alias("lib_project_id"),
-        "library_name", "library_type", "plate", "well", "i7_id", "i7_seq", "i5_id",
-        "i5_seq", "pool_no")
-    cond = ((sample["project_id"] == lib["lib_project_id"])
-            & (sample["sample_name"] == lib["library_name"]))
-    return sample.join(lib, cond, "left")
+    lib = (library.where(F.col("project_id").isNotNull() & F.col("library_name").isNotNull())
+           .select(F.col("id").alias("library_row_id"),
+                   F.col("project_id").alias("lib_project_id"), "library_name",
+                   "library_type", "plate", "well", "i7_id", "i7_seq", "i5_id", "i5_seq",
+                   "pool_no"))
+    keyed = F.col("project_id").isNotNull() & F.col("sample_name").isNotNull()
+    matchable = sample.where(keyed)
+    cond = ((matchable["project_id"] == lib["lib_project_id"])
+            & (matchable["sample_name"] == lib["library_name"]))
+    joined = matchable.join(lib, cond, "left")
+    unmatchable = sample.where(~keyed)
+    for field in lib.schema.fields:
+        unmatchable = unmatchable.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return joined.unionByName(unmatchable)
 
 
 def export_rows(core, cutoff=None, quotes: DataFrame | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from labflow import schemas
 from labflow.functions.casts import strict_cast
 from labflow.functions.dates import parse_created_date
+from labflow.functions.names import clean_name
 
 
 class SchemaMismatch(ValueError):
@@ -40,6 +41,11 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return positional.select(*out)
 
 
+def clean_column_names(df: DataFrame) -> DataFrame:
+    """Rename columns as the library schema does: no parentheses, µ as u, % as PCT."""
+    return df.toDF(*[clean_name(c) for c in df.columns])
+
+
 def read_projects(df: DataFrame) -> DataFrame:
     """All 49 project columns; ``date_created`` becomes the DATE of its day."""
     return conform(df, schemas.PROJECT_SCHEMA, "project")

@@ -44,3 +44,16 @@ def load_sources(spark: SparkSession, folder: str) -> SourceTables:
         quotes=read_quotes(raw["quotes"]),
         registry=read_registry(raw["registry"]),
     )
+
+
+def register_views(tables: NamedTuple, prefix: str = "") -> list[str]:
+    """Expose each table to Spark SQL under its field name (``project``, ...).
+
+    Works for full-width sources and core tables alike; returns the view names.
+    """
+    names = []
+    for name, df in zip(tables._fields, tables):
+        view = f"{prefix}{name}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names

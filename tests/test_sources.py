@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from labflow import schemas
-from labflow.sources.conform import SchemaMismatch, read_libraries, read_quotes
+from labflow.operators.core import to_core
+from labflow.sources.conform import (
+    SchemaMismatch, clean_column_names, read_libraries, read_quotes,
+)
 from labflow.sources.jdbc import jdbc_scan
 from labflow.sources.registry import read_registry_text
-from labflow.sources.tables import load_sources
+from labflow.sources.tables import load_sources, register_views
 from labflow.sources.workbooks import decode_first_sheet, read_quote_workbooks
 from tests.conftest import data_dir
 
@@ -205,3 +208,23 @@ def test_jdbc_scan_is_the_same_with_any_number_of_reads(spark):
         tuple(r[:4]) for r in df.collect())
     odd = jdbc_scan(spark, url, "samples", ["id", "Spike-in_PhiX_(%)"], properties=props)
     assert odd.where(F.col("id") == 7).first()[1] == "7%"
+
+
+def test_clean_column_names_renames_database_headers(spark):
+    names = schemas.LIBRARY_DATABASE_COLUMNS
+    df = spark.createDataFrame([tuple(range(len(names)))],
+                               ", ".join(f"`{n}` int" for n in names))
+    cleaned = clean_column_names(df).columns
+    changed = [a for a, b in zip(names, cleaned) if a != b]
+    assert len(changed) == 16
+    assert cleaned[15] == "Library_Volume_ul" and cleaned[20] == "Spike-in_PhiX_PCT"
+
+
+def test_register_views_exposes_tables_to_sql(spark, data_root):
+    folder = data_dir(data_root, "sf0.001")
+    core = to_core(load_sources(spark, folder))
+    assert register_views(core, prefix="t_") == ["t_project", "t_sample", "t_library",
+                                                 "t_quotes", "t_registry"]
+    n = spark.sql("SELECT count(*) FROM t_sample s JOIN t_project p ON s.project_id = p.id")
+    assert n.first()[0] == core.sample.join(
+        core.project, core.sample["project_id"] == core.project["id"]).count()
