@@ -8,11 +8,12 @@ from labflow import schemas
 from labflow.functions.keys import project_key
 
 
-def metadata_rows(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+def metadata_rows(rows: DataFrame, quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Metadata rows: export rows joined to every quote sheet line of their quote.
 
     A quote without a line drops its rows; repeated lines multiply them. No
-    de-duplication. ``quotes`` are core quote lines.
+    de-duplication. ``quotes`` are core quote lines; ``keep`` names columns of
+    ``rows`` carried along after the output columns.
     """
     lines = quotes.where(F.col("quote_id").isNotNull())
     joined = rows.join(lines, "quote_id", "inner")
@@ -27,11 +28,15 @@ def metadata_rows(rows: DataFrame, quotes: DataFrame) -> DataFrame:
         F.col("contact_email").alias("email_id"),
         "sequencing_type",
         F.col("lanes").cast("float").alias("expected_lanes"),
+        *keep,
     )
 
 
-def samplesheet_rows(rows: DataFrame) -> DataFrame:
-    """Sample sheet rows, one per export row, unordered, not de-duplicated."""
+def samplesheet_rows(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sample sheet rows, one per export row, unordered, not de-duplicated.
+
+    ``keep`` names columns of ``rows`` carried along after the output columns.
+    """
     return rows.select(
         F.col("sample_id").alias("Sample_ID"),
         F.col("library_name").alias("Sample_Name"),
@@ -44,6 +49,7 @@ def samplesheet_rows(rows: DataFrame) -> DataFrame:
         project_key(F.col("quote_id"), F.col("project_tag")).alias("Sample_Project"),
         F.lit("").alias("Description"),
         F.col("pool_no").alias("Pool_Number"),
+        *keep,
     )
 
 

@@ -98,23 +98,28 @@ def sample_library_pairs(sample: DataFrame, library: DataFrame) -> DataFrame:
     a library entered twice gives two rows; NULL names never match. Library
     columns come out prefixed ``lib_``; ``library_row_id`` is the library id.
 
-    Samples whose project id or name is NULL cannot match, so they skip the
-    join instead of all hashing into one shuffle partition.
+    Libraries without a project id or name can never match and are dropped
+    before the shuffle. Samples are the streamed side, so adaptive execution
+    may split an oversized partition (a hot project name, or NULL keys).
     """
     lib = (library.where(F.col("project_id").isNotNull() & F.col("library_name").isNotNull())
            .select(F.col("id").alias("library_row_id"),
                    F.col("project_id").alias("lib_project_id"), "library_name",
                    "library_type", "plate", "well", "i7_id", "i7_seq", "i5_id", "i5_seq",
                    "pool_no"))
-    keyed = F.col("project_id").isNotNull() & F.col("sample_name").isNotNull()
-    matchable = sample.where(keyed)
-    cond = ((matchable["project_id"] == lib["lib_project_id"])
-            & (matchable["sample_name"] == lib["library_name"]))
-    joined = matchable.join(lib, cond, "left")
-    unmatchable = sample.where(~keyed)
-    for field in lib.schema.fields:
-        unmatchable = unmatchable.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return joined.unionByName(unmatchable)
+    cond = ((sample["project_id"] == lib["lib_project_id"])
+            & (sample["sample_name"] == lib["library_name"]))
+    return sample.join(lib, cond, "left")
+
+
+def materialized_new_quotes(core, cutoff=None) -> DataFrame:
+    """The new quotes, computed once and checkpointed (a small table).
+
+    Several plans use the new quotes more than once (to pick projects, to
+    narrow libraries and quote lines); reading a checkpoint instead of
+    re-deriving them saves a scan of the sample table per use.
+    """
+    return new_quotes(core.project, core.sample, core.registry, cutoff).checkpoint(eager=True)
 
 
 def export_rows(core, cutoff=None, quotes: DataFrame | None = None) -> DataFrame:

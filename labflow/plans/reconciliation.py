@@ -28,7 +28,7 @@ def load_core(spark: SparkSession, source_dir: str) -> CoreTables:
 
 def export_outputs(core: CoreTables, cutoff=None) -> tuple[DataFrame, DataFrame]:
     """Metadata rows and sample sheet rows (neither de-duplicated)."""
-    rows = reconcile.export_rows(core, cutoff)
+    rows = reconcile.export_rows(core, cutoff, reconcile.materialized_new_quotes(core, cutoff))
     return metadata_rows(rows, core.quotes), samplesheet_rows(rows)
 
 
@@ -241,13 +241,15 @@ def export_record_counts(spark: SparkSession, source_dir: str, cutoff=None) -> D
 
 def record_counts(spark: SparkSession, meta_counted: DataFrame,
                   sheet_counted: DataFrame) -> DataFrame:
-    """Count, log and return the four record counts (one small row)."""
-    def totals(df: DataFrame):
-        return df.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
+    """Count, log and return the four record counts (one small row, one job)."""
+    def totals(df: DataFrame, kind: str) -> DataFrame:
+        return df.agg(F.lit(kind).alias("kind"),
+                      F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                       F.count(F.lit(1)).alias("distinct"))
 
-    m = totals(meta_counted).first()
-    s = totals(sheet_counted).first()
+    both = totals(meta_counted, "metadata").unionByName(totals(sheet_counted, "samplesheet"))
+    got = {r["kind"]: r for r in both.collect()}
+    m, s = got["metadata"], got["samplesheet"]
     log.info("new project metadata count: %d (%d distinct)", m["rows"], m["distinct"])
     log.info("new project samplesheet count: %d (%d distinct)", s["rows"], s["distinct"])
     return spark.createDataFrame(
@@ -287,7 +289,7 @@ GROUP BY "Sample_Project"
 def metadata_quote_fanout(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
     """Per new quote: export rows, quote sheet lines, and their product."""
     core = load_core(spark, source_dir)
-    rows = reconcile.export_rows(core, cutoff)
+    rows = reconcile.export_rows(core, cutoff, reconcile.materialized_new_quotes(core, cutoff))
     per_quote = rows.groupBy("quote_id").agg(F.count(F.lit(1)).alias("export_rows"))
     lines = (core.quotes.where(F.col("quote_id").isNotNull()).groupBy("quote_id")
              .agg(F.count(F.lit(1)).alias("quote_lines")))
@@ -309,7 +311,7 @@ LEFT JOIN (SELECT quote_id, count(*) AS n FROM quote_sheet GROUP BY quote_id) q
 def export_summary_by_quote(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
     """Per new quote: projects, samples, keys, and rows of both exports."""
     core = load_core(spark, source_dir)
-    nq = reconcile.new_quotes(core.project, core.sample, core.registry, cutoff)
+    nq = reconcile.materialized_new_quotes(core, cutoff)
     rows = reconcile.export_rows(core, cutoff, nq)
     projects = (reconcile.projects_of_quotes(core.project, nq).groupBy("quote_id")
                 .agg(F.count(F.lit(1)).alias("n_projects")))
