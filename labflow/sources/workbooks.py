@@ -12,17 +12,23 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from labflow import schemas
 from labflow.sources.conform import read_quotes
 
+# Functions of this module run inside executor tasks: ship them by value, so
+# executors need not have this package on their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CELL_REF = re.compile(r"([A-Z]+)(\d*)")
 # Spreadsheet text escapes a character XML cannot carry as _xHHHH_ (hex).
 _XML_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
