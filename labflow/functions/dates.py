@@ -13,7 +13,8 @@ CREATED_TEXT_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"
 def parse_created_date(col: Column, source_type: T.DataType) -> Column:
     """Turn a stored creation time into the DATE of its day.
 
-    Timestamps without a time zone and dates keep their calendar day. Text is
+    Timestamps without a time zone and dates keep their calendar day; a zoned
+    timestamp takes its day in the session time zone. Text is
     parsed as ``yyyy-MM-dd HH:mm:ss`` (a bare date and fractional seconds are
     accepted too); NULL and empty text give NULL, and any other text fails the
     job with the offending value in the message, whatever the ANSI setting.
@@ -21,11 +22,8 @@ def parse_created_date(col: Column, source_type: T.DataType) -> Column:
     if isinstance(source_type, (T.DateType, T.TimestampNTZType)):
         return F.to_date(col)
     if isinstance(source_type, T.TimestampType):
-        # A zoned instant: take its day in UTC so the result never depends on
-        # the session time zone.
-        micros_per_day = 86_400_000_000
-        return F.date_from_unix_date(
-            F.floor(F.unix_micros(col) / F.lit(micros_per_day)).cast("int"))
+        # A zoned instant: its day in the session time zone, as Spark reads it.
+        return F.to_date(col)
     if isinstance(source_type, T.StringType):
         text = F.nullif(col, F.lit(""))
         parsed = F.to_date(F.try_to_timestamp(text, F.lit(CREATED_TEXT_FORMAT)))

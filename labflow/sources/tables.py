@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from labflow.sources.conform import (
     read_libraries, read_projects, read_quotes, read_registry, read_samples,
 )
+from labflow.sources.jdbc import jdbc_scan
+from labflow.sources.registry import read_registry_text
+from labflow.sources.workbooks import read_quote_workbooks
 
 # File names (without .parquet) of the five sources in an export folder.
 SOURCE_TABLES = {
@@ -46,6 +49,38 @@ def load_sources(spark: SparkSession, folder: str) -> SourceTables:
     )
 
 
+# Table names of the three sources in the laboratory database.
+DATABASE_TABLES = {"project": "projects", "sample": "samples", "library": "premadelibs2"}
+
+
+def load_tables(spark: SparkSession, jdbc_url: str, quotes_path: str, registry_path: str,
+                partitions: int = 1, id_column: str = "id",
+                properties: dict[str, str] | None = None,
+                tables: dict[str, str] | None = None) -> SourceTables:
+    """Read all five sources from where the laboratory keeps them.
+
+    The three database tables are scanned over JDBC in ``partitions`` parallel
+    id ranges each; the quote workbooks (a folder or file of .xlsx) are decoded
+    on the executors; the registry is tab-separated text. Columns bind by
+    position to the fixed schemas. Nothing is read until a query runs.
+    """
+    names = {**DATABASE_TABLES, **(tables or {})}
+    # Database timestamps are wall-clock times: read them without a time zone.
+    properties = {"preferTimestampNTZ": "true", **(properties or {})}
+
+    def scan(kind: str) -> DataFrame:
+        return jdbc_scan(spark, jdbc_url, names[kind], None, partitions=partitions,
+                         id_column=id_column, properties=properties)
+
+    return SourceTables(
+        project=read_projects(scan("project")),
+        sample=read_samples(scan("sample")),
+        library=read_libraries(scan("library")),
+        quotes=read_quote_workbooks(spark, quotes_path),
+        registry=read_registry_text(spark, registry_path),
+    )
+
+
 def register_views(tables: NamedTuple, prefix: str = "") -> list[str]:
     """Expose each table to Spark SQL under its field name (``project``, ...).
 
