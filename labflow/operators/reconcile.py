@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, functions as F
 
 from labflow.functions.keys import quote_prefix
+from labflow.session import materialize
 
 DEFAULT_CUTOFF = dt.date(2020, 1, 1)
 
@@ -113,13 +114,14 @@ def sample_library_pairs(sample: DataFrame, library: DataFrame) -> DataFrame:
 
 
 def materialized_new_quotes(core, cutoff=None) -> DataFrame:
-    """The new quotes, computed once and checkpointed (a small table).
+    """The new quotes, computed once and written to the checkpoint folder.
 
     Several plans use the new quotes more than once (to pick projects, to
-    narrow libraries and quote lines); reading a checkpoint instead of
-    re-deriving them saves a scan of the sample table per use.
+    narrow libraries and quote lines); reading a small table written to the
+    checkpoint folder instead of re-deriving them saves a scan of the sample
+    table per use.
     """
-    return new_quotes(core.project, core.sample, core.registry, cutoff).checkpoint(eager=True)
+    return materialize(new_quotes(core.project, core.sample, core.registry, cutoff), "new-quotes")
 
 
 def export_rows(core, cutoff=None, quotes: DataFrame | None = None) -> DataFrame:

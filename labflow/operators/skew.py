@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from labflow.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition id above bit 33
 
 
@@ -46,7 +48,7 @@ def number_within_groups(df: DataFrame, key: str, order: list[Column],
     spec = [F.col(key).asc_nulls_first()] + order
     ranged = (df.repartitionByRange(*spec).sortWithinPartitions(*spec)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged, "numbered-rows")
     mask = (1 << _ROW_BITS) - 1
     ranged = (ranged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(mask))))
