@@ -226,5 +226,23 @@ def samples_per_project_quantiles(sample: DataFrame, probabilities: list[float],
         F.when(p >= 1.0, F.col("max_n")).otherwise(F.col("v")).cast("long").alias("n_samples"))
 
 
+def samplesheet_index_clashes(sheet: DataFrame) -> DataFrame:
+    """Index pairs used by more than one sample in the same sheet and pool.
+
+    ``sheet`` holds sample sheet rows; a sample is its (id, library name) pair,
+    so repeated rows of one library are no clash. Sequences are compared
+    ignoring case; a missing second index counts as a value (single-indexed
+    libraries). Rows without a key, a pool or a first index are not checked.
+    """
+    rows = (sheet.where(F.col("Sample_Project").isNotNull() & F.col("Pool_Number").isNotNull()
+                        & F.col("index").isNotNull())
+            .select("Sample_Project", "Pool_Number", "Sample_ID", "Sample_Name",
+                    F.upper("index").alias("index"), F.upper("index2").alias("index2")))
+    return (rows.groupBy("Sample_Project", "Pool_Number", "index", "index2")
+            .agg(F.count_distinct(F.struct("Sample_ID", "Sample_Name")).alias("n_samples"),
+                 F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_samples") >= 2))
+
+
 def export_key_of(quote_col: str = "quote_id", tag_col: str = "project_tag") -> Column:
     return project_key(F.col(quote_col), F.col(tag_col))

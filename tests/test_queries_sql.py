@@ -69,6 +69,8 @@ PAIRS = {
     "export_new_projects": (E.export_new_projects, E.EXPORT_NEW_PROJECTS_SQL),
     "export_metadata_files": (E.export_metadata_files, E.EXPORT_METADATA_FILES_SQL),
     "export_samplesheet_files": (E.export_samplesheet_files, E.EXPORT_SAMPLESHEET_FILES_SQL),
+    "samplesheet_index_clashes": (A.samplesheet_index_clashes,
+                                  A.SAMPLESHEET_INDEX_CLASHES_SQL),
 }
 
 
