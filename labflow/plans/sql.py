@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) used by the tests.
+"""Shared pieces of the SQL (DuckDB dialect) that states each query's result, for tests.
 
 The statements run over the five sources registered as views under their
 file names (``lims_projects``, ``lims_samples``, ``premade_libraries``,
