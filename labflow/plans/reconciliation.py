@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from labflow import schemas
@@ -234,9 +235,19 @@ FROM (SELECT DISTINCT * FROM samplesheet_row WHERE "Sample_Project" IS NOT NULL)
 
 
 def export_record_counts(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
-    """Both outputs' row counts before and after de-duplication (also logged)."""
-    meta, sheet = export_outputs(load_core(spark, source_dir), cutoff)
-    return record_counts(spark, dedup_with_counts(meta), dedup_with_counts(sheet))
+    """Both outputs' row counts before and after de-duplication (also logged).
+
+    The counts are computed at once (they are logged), in one job; the export
+    rows both outputs share are kept for that job only.
+    """
+    core = load_core(spark, source_dir)
+    rows = reconcile.export_rows(core, cutoff, reconcile.materialized_new_quotes(core, cutoff))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return record_counts(spark, dedup_with_counts(metadata_rows(rows, core.quotes)),
+                             dedup_with_counts(samplesheet_rows(rows)))
+    finally:
+        rows.unpersist()
 
 
 def record_counts(spark: SparkSession, meta_counted: DataFrame,
