@@ -79,9 +79,14 @@ def projects_with_identified_samples(sample: DataFrame) -> DataFrame:
 def new_quotes(project: DataFrame, sample: DataFrame, registry: DataFrame,
                cutoff=None) -> DataFrame:
     """One row per new quote id."""
+    return new_quotes_of(project, projects_with_identified_samples(sample), registry, cutoff)
+
+
+def new_quotes_of(project: DataFrame, identified: DataFrame, registry: DataFrame,
+                  cutoff=None) -> DataFrame:
+    """New quote ids, given the distinct ``identified_project_id`` values."""
     candidates = (candidate_projects(project, registry, cutoff)
                   .where(F.col("quote_id").isNotNull()).select("id", "quote_id"))
-    identified = projects_with_identified_samples(sample)
     return (candidates.join(identified, candidates["id"] == identified["identified_project_id"],
                             "left_semi")
             .select("quote_id").distinct())
