@@ -78,9 +78,10 @@ def source_row_counts(sources: SourceTables) -> DataFrame:
     }
     parts = []
     for name, df in zip(SourceTables._fields, sources):
-        checks = [F.count(F.col(c)).alias(f"n_{c}") for c in typed[name]]
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"), *checks)
-                     .select(F.lit(name).alias("table"), "rows"))
+        # No column count exceeds the row count, so this is the row count; using
+        # the typed counts in the result keeps the optimizer from pruning them.
+        rows = F.greatest(F.count(F.lit(1)), *[F.count(F.col(c)) for c in typed[name]])
+        parts.append(df.agg(rows.alias("rows")).select(F.lit(name).alias("table"), "rows"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

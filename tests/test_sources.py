@@ -228,3 +228,44 @@ def test_register_views_exposes_tables_to_sql(spark, data_root):
     n = spark.sql("SELECT count(*) FROM t_sample s JOIN t_project p ON s.project_id = p.id")
     assert n.first()[0] == core.sample.join(
         core.project, core.sample["project_id"] == core.project["id"]).count()
+
+
+def _copy_sources(spark, folder, target, replace=None):
+    from labflow.sources.tables import SOURCE_TABLES as names
+    for name in names.values():
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        if replace and name in replace:
+            df = replace[name](df)
+        df.write.parquet(str(target / f"{name}.parquet"))
+
+
+def test_load_core_tables_counts_every_source(spark, data_root, tmp_path):
+    from labflow.plans.loading import load_core_tables
+
+    folder = data_dir(data_root, "sf0.001")
+    got = {r.table: r.rows for r in load_core_tables(spark, folder).collect()}
+    assert got["sample"] == spark.read.parquet(f"{folder}/lims_samples.parquet").count()
+    assert set(got) == {"project", "sample", "library", "quotes", "registry"}
+
+
+def test_load_core_tables_fails_on_a_narrow_source(spark, data_root, tmp_path):
+    from labflow.plans.loading import load_core_tables
+
+    _copy_sources(spark, data_dir(data_root, "sf0.001"), tmp_path,
+                  {"lims_projects": lambda df: df.drop("main_contact_email")})
+    with pytest.raises(SchemaMismatch, match="project: expected 49 columns, found 48"):
+        load_core_tables(spark, str(tmp_path))
+
+
+def test_load_core_tables_fails_on_a_date_that_is_not_a_date(spark, data_root, tmp_path):
+    from labflow.plans.loading import load_core_tables
+
+    # A creation time stored as text, one of them made-up junk.
+    def as_text(df):
+        text = F.date_format("date_created", "yyyy-MM-dd HH:mm:ss")
+        junk = F.when(F.col("id") == F.lit(df.first()["id"]), F.lit("junk")).otherwise(text)
+        return df.withColumn("date_created", junk)
+
+    _copy_sources(spark, data_dir(data_root, "sf0.001"), tmp_path, {"lims_projects": as_text})
+    with pytest.raises(Exception, match="date_created is not a date: junk"):
+        load_core_tables(spark, str(tmp_path)).collect()
