@@ -8,17 +8,19 @@ few are ever moved:
    part. Equal windows share that key, and neighbouring windows mostly do too,
    so a text is a short list of runs with one key each.
 2. Keys that occur in one document only are dropped.
-3. The remaining runs are sent to their key with their text. Sorting the windows
-   there puts equal ones together, and the smallest document id of each class
-   tells which windows are repeats. A text that occurs several times among the
-   documents of one bucket is sent once.
-4. The repeated spans return to the documents.
+3. The remaining runs are sent to their key with a hash of their text. A run
+   whose text an earlier document has too is a repeat as a whole.
+4. Where texts with one key differ (mostly where a passage begins or ends), one
+   run of each text follows in full. Sorting the windows puts equal ones
+   together, and the smallest document id of each class tells the repeats.
+5. The repeated spans return to the documents.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from labflow.llm.encoding import even_batches
@@ -124,44 +126,120 @@ def _several(batches):
         last, kept = key[-1], None if several[-1] else bucket[-1]
 
 
-def _in_order(documents: pa.Table) -> pa.Table:
-    """A bucket's documents in an order that does not depend on their arrival."""
-    return documents.sort_by([("place", "ascending"), ("text", "ascending")])
+def _packed(batches):
+    """Texts compressed, so that fewer bytes are moved."""
+    for batch in even_batches(batches, "text", _BUCKET):
+        texts = [pa.compress(t, "zstd", asbytes=True) for t in batch.column("text").to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text",
+                               pa.array(texts, pa.binary()))
+
+
+def _unpacked(documents: pa.Table) -> tuple[pa.Table, list[bytes]]:
+    """A bucket's documents in an order that does not depend on their arrival,
+    and their texts."""
+    documents = documents.sort_by([("place", "ascending"), ("text", "ascending")])
+    return documents, [
+        pa.decompress(t, n, "zstd", asbytes=True) if n else b"" for t, n in zip(
+            documents.column("text").to_pylist(), documents.column("n_bytes").to_pylist())]
 
 
 def _requests(length: int):
-    """Runs with repeated keys, with their text. Where several documents of the
-    bucket have the same text, only the first one asks; the others' spans are
-    repeats for certain and carry no text."""
+    """Runs with repeated keys, with a hash of their text. What an earlier
+    document of the same bucket has too is a repeat for certain: such spans are
+    joined and carry no hash."""
     def ask(documents: pa.Table, repeated: pa.Table) -> pa.Table:
-        documents = _in_order(documents)
-        texts = documents.column("text").to_pylist()
-        places = documents.column("place").to_numpy()
+        from xxhash import xxh3_64_intdigest
+
+        documents, texts = _unpacked(documents)
+        places = documents.column("place").to_numpy().tolist()
         wanted = np.unique(repeated.column("key").to_numpy())
-        first: dict[bytes, int] = {}
-        rows = [], [], [], [], []
+        first: dict[int, int] = {}
+        rows: list[tuple] = []
         for key, doc, start, stop in _chunks(texts, length) if len(wanted) else ():
             at = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
             found = np.flatnonzero(wanted[at] == key)
             for k, d, a, b in zip(key[found].tolist(), doc[found].tolist(),
-                                  start[found].tolist(), stop[found].tolist()):
-                text = texts[d][a:b + length - 1]
-                known = first.setdefault(text, places[d]) < places[d]
-                if known and rows[1] and rows[4][-1] is None and rows[1][-1] == d \
-                        and a <= rows[3][-1]:
-                    rows[3][-1] = b + length - 1  # one span with the one before
-                    continue
-                for column, value in zip(rows, (k, d, a, b + length - 1, None if known else text)):
-                    column.append(value)
-        bucket = documents.column("bucket")[0].as_py() if len(texts) else 0
+                                  start[found].tolist(), (stop[found] + length - 1).tolist()):
+                text = xxh3_64_intdigest(texts[d][a:b]) - (1 << 63)
+                if first.setdefault(text, places[d]) == places[d]:
+                    rows.append((k, d, a, b, text, places[d]))
+                elif rows and rows[-1][4] is None and rows[-1][1] == d and a <= rows[-1][3]:
+                    rows[-1] = (*rows[-1][:3], b, None, places[d])
+                else:
+                    rows.append((k, d, a, b, None, places[d]))
+        key, row, start, stop, text, place = zip(*rows) if rows else [()] * 6
+        bucket = documents.column("bucket")[0].as_py() if texts else 0
         return pa.table({
-            "key": pa.array(rows[0], pa.int64()), "bucket": pa.array([bucket] * len(rows[0]), pa.int32()),
-            "row": pa.array(rows[1], pa.int32()), "start": pa.array(rows[2], pa.int64()),
-            "stop": pa.array(rows[3], pa.int64()), "text": pa.array(rows[4], pa.binary()),
-            "place": pa.array(places[np.array(rows[1], np.int64)], pa.int64())})
+            "key": pa.array(key, pa.int64()), "bucket": pa.array([bucket] * len(rows), pa.int32()),
+            "row": pa.array(row, pa.int32()), "start": pa.array(start, pa.int32()),
+            "stop": pa.array(stop, pa.int32()), "hash": pa.array(text, pa.int64()),
+            "place": pa.array(place, pa.int64())})
     return ask
 
 
+def _whole_keys(function):
+    """Apply ``function`` to a stream sorted by ``key``, never dividing a key."""
+    def apply(batches):
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = batch.column("key").to_numpy()
+            whole = int(np.searchsorted(key, key[-1], "left"))
+            if kept and (whole or kept[-1].column("key")[-1].as_py() != key[-1]):
+                yield from function(pa.Table.from_batches([*kept, batch.slice(0, whole)]))
+                kept = []
+            elif whole:
+                yield from function(pa.Table.from_batches([batch.slice(0, whole)]))
+            kept.append(batch.slice(whole))
+        if kept:
+            yield from function(pa.Table.from_batches(kept))
+    return apply
+
+
+def _compared(rows: pa.Table):
+    """Of runs with a hash: ``text`` 0 if an earlier document has the same text,
+    1 if only other texts share the key. Runs that nothing repeats go."""
+    given = rows.column("hash").is_valid().to_numpy()
+    key, text, place = (rows.column(c).fill_null(0).to_numpy() for c in ("key", "hash", "place"))
+    order = np.lexsort((place, text, ~given, key))
+    given, key, text, place = given[order], key[order], text[order], place[order]
+    new_key = np.ones(len(key), bool)
+    new_key[1:] = key[1:] != key[:-1]
+    new_text = new_key.copy()
+    new_text[1:] |= (text[1:] != text[:-1]) | (given[1:] != given[:-1])
+    number = np.cumsum(new_key) - 1
+    texts = np.bincount(number, new_text & given)[number]
+    later = place > place[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
+    repeat = ~given | later
+    keep = repeat | (texts > 1)
+    found = rows.take(pa.array(order[keep])).drop_columns(["hash"]).append_column(
+        "ask", pa.array(~repeat[keep]))
+    yield from found.select(["key", "bucket", "row", "start", "stop", "ask"]).to_batches()
+
+
+def _texts(documents: pa.Table, runs: pa.Table) -> pa.Table:
+    """The asked runs with their text; all other spans, joined where they touch."""
+    documents, texts = _unpacked(documents)
+    runs = runs.sort_by([("ask", "ascending"), ("row", "ascending"), ("start", "ascending")])
+    ask = runs.column("ask").to_numpy().astype(bool)
+    row, start, stop = (runs.column(c).to_numpy() for c in ("row", "start", "stop"))
+    reach = np.maximum.accumulate(row.astype(np.int64) << 32 | stop)  # furthest stop so far
+    begins = np.ones(len(row), bool)
+    begins[1:] = ask[1:] | ((row.astype(np.int64)[1:] << 32 | start[1:]) > reach[:-1])
+    begins = np.flatnonzero(begins)
+    ends = np.append(begins[1:], len(row)) - 1
+    stops = np.where(ask[begins], stop[begins], reach[ends[:len(begins)]] & 0xFFFFFFFF)
+    places = documents.column("place").to_numpy()
+    runs = runs.take(pa.array(begins))
+    return pa.table({
+        "key": runs.column("key"), "bucket": runs.column("bucket"), "row": runs.column("row"),
+        "start": runs.column("start"), "stop": pa.array(stops, pa.int32()),
+        "text": pa.array([texts[r][a:b] if q else None for q, r, a, b in zip(
+            ask[begins], row[begins], start[begins], stops)], pa.binary()),
+        "place": pa.array(places[row[begins]], pa.int64())})
+
+
 def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
                      length: int) -> np.ndarray:
     """Which of the windows starting at ``first`` also occur at a smaller place."""
@@ -185,10 +263,10 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
 
 
 def _answers(length: int):
-    """Repeated spans of a stream of requests that is sorted by key."""
+    """Repeated spans among runs with texts; spans without a text pass."""
     def answer(rows: pa.Table):
-        known = rows.filter(pa.compute.is_null(rows.column("text")))
-        asked = rows.filter(pa.compute.is_valid(rows.column("text")))
+        known = rows.filter(pc.is_null(rows.column("text")))
+        asked = rows.filter(pc.is_valid(rows.column("text")))
         if known.num_rows:
             yield from known.select(["bucket", "row", "start", "stop"]).to_batches()
         if not asked.num_rows:
@@ -205,38 +283,26 @@ def _answers(length: int):
         begins = np.ones(len(run), bool)
         begins[1:] = (np.diff(run) != 0) | (np.diff(nth) != 1)
         begins = np.flatnonzero(begins)
-        last = np.append(begins[1:], len(run)) - 1
+        last = (np.append(begins[1:], len(run)) - 1)[:len(begins)]
         asked = asked.select(["bucket", "row", "start"]).take(pa.array(run[begins]))
         start = asked.column("start").to_numpy()
         yield pa.RecordBatch.from_arrays(
             [asked.column("bucket").combine_chunks(), asked.column("row").combine_chunks(),
-             pa.array(start + nth[begins]), pa.array(start + nth[last[:len(begins)]] + length)],
+             pa.array(start + nth[begins], pa.int32()),
+             pa.array(start + nth[last] + length, pa.int32())],
             names=["bucket", "row", "start", "stop"])
 
-    def answers(batches):
-        kept: list[pa.RecordBatch] = []  # rows of a key that may go on
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            key = batch.column("key").to_numpy()
-            whole = int(np.searchsorted(key, key[-1], "left"))
-            if whole or kept and kept[-1].column("key")[-1].as_py() != key[-1]:
-                yield from answer(pa.Table.from_batches([*kept, batch.slice(0, whole)]))
-                kept = []
-            kept.append(batch.slice(whole))
-        if kept:
-            yield from answer(pa.Table.from_batches(kept))
-    return answers
+    return _whole_keys(answer)
 
 
 def _cut(documents: pa.Table, spans: pa.Table) -> pa.Table:
     """The documents of one bucket without the spans."""
-    documents = _in_order(documents)
+    documents, texts = _unpacked(documents)
     row, start, stop = (spans.column(c).to_numpy() for c in ("row", "start", "stop"))
     order = np.argsort(row, kind="stable")
     bounds = np.searchsorted(row[order], np.arange(documents.num_rows + 1))
     kept, removed, many = [], [], []
-    for i, text in enumerate(documents.column("text").to_pylist()):
+    for i, text in enumerate(texts):
         own = order[bounds[i]:bounds[i + 1]]
         if not len(own):
             kept.append(text)
@@ -251,8 +317,7 @@ def _cut(documents: pa.Table, spans: pa.Table) -> pa.Table:
         removed.append(int(gone.sum()))
         many.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
     return pa.table({
-        "carried": documents.column("carried"), "n_bytes": pa.compute.cast(
-            pa.compute.binary_length(documents.column("text")), pa.int64()),
+        "carried": documents.column("carried"), "n_bytes": documents.column("n_bytes"),
         "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(many, pa.int64()),
         "kept": pa.array(kept, pa.binary())})
 
@@ -278,14 +343,20 @@ def remove_repeats(docs: DataFrame, carried: str = "doc_id", key: str = "doc_id"
     keys = map_batches(documents.select("bucket", "text"), _keys(length), "key bigint, bucket int")
     repeated = map_batches(keys.repartition("key").sortWithinPartitions("key"), _several,
                            "bucket int, key bigint")
-    by_bucket = documents.groupBy("bucket")
-    requests = by_bucket.cogroup(repeated.groupBy("bucket")).applyInArrow(
-        _requests(length), "key bigint, bucket int, row int, start bigint, stop bigint, "
-                           "text binary, place bigint")
-    spans = map_batches(requests.repartition("key").sortWithinPartitions("key"), _answers(length),
-                        "bucket int, row int, start bigint, stop bigint")
     kind = documents.schema["carried"].dataType.simpleString()
-    return documents.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
+    packed = map_batches(documents.withColumn("n_bytes", F.length("text").cast("bigint")), _packed,
+                         f"carried {kind}, place bigint, text binary, bucket int, n_bytes bigint")
+    requests = packed.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(
+        _requests(length), "key bigint, bucket int, row int, start int, stop int, hash bigint, "
+                           "place bigint")
+    runs = map_batches(requests.repartition("key").sortWithinPartitions("key"),
+                       _whole_keys(_compared),
+                       "key bigint, bucket int, row int, start int, stop int, ask boolean")
+    asked = packed.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(
+        _texts, "key bigint, bucket int, row int, start int, stop int, text binary, place bigint")
+    spans = map_batches(asked.repartition("key").sortWithinPartitions("key"), _answers(length),
+                        "bucket int, row int, start int, stop int")
+    return packed.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
         _cut, f"carried {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     ).withColumnRenamed("carried", carried)
 
