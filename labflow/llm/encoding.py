@@ -22,8 +22,8 @@ import pyarrow.compute as pc
 
 _MARK = "\x01"  # stands between pieces that are encoded together
 _TOGETHER = 4096  # pieces in one call of the library
-_REMEMBERED = 1_500_000  # pieces kept by one worker before it starts afresh
-_BATCH_BYTES = 16 << 20  # text bytes assembled at once
+_REMEMBERED = 600_000  # pieces kept by one worker before it starts afresh
+_BATCH_BYTES = 8 << 20  # text bytes assembled at once
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -125,7 +125,9 @@ class BatchEncoder:
         """Each text cut at its safe spaces. Where the tokenizer keeps spaces,
         every chunk but a text's first starts with its space."""
         if not self.spaced:
-            return pc.split_pattern(texts, " ")
+            if self.lowers and not pc.any(pc.match_substring(texts, "<")).as_py():
+                texts = pc.ascii_lower(texts)  # "<" may start a special token, case and all
+            return pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         # A space before each text marks its first chunk apart from the others.
         runs = pc.match_substring_regex(
             texts, r"^[\s\pZ\x0b\x1c-\x1f\x{85}]|[\s\pZ\x0b\x1c-\x1f\x{85}]{2}"
@@ -156,7 +158,10 @@ class BatchEncoder:
             first, place = np.unique(numbers[heads], return_inverse=True)
             numbers[heads] = len(chunks) + place
             chunks = [" " + c for c in chunks] + [chunks[i] for i in first]
-        cut = [self._pieces(c) for c in chunks]
+        if self.spaced:
+            cut = [(c,) if c[1:].isalpha() else self._pieces(c) for c in chunks]
+        else:
+            cut = [(c,) if c.isalpha() else self._pieces(c) for c in chunks]
         flat = [p for pieces in cut for p in pieces]
         get = self.number.get
         found = np.array([get(p, -1) for p in flat], np.int64)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_BYTES = "32m"  # most bytes of one Arrow batch sent to a Python worker
+BATCH_BYTES = "16m"  # most bytes of one Arrow batch sent to a Python worker
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
