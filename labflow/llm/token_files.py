@@ -79,7 +79,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))  # one row per task
     parts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("first"))
-    return files.join(parts, "part").select(
+    return files.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("first") + F.col("start_in_part")).alias("start"), "n_tokens",
         "token_ids")
 
