@@ -6,6 +6,16 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
 
+def blank_to_null(col: Column, source: T.DataType) -> Column:
+    """NULL for what a spreadsheet gives for a blank cell: NaN, or blank text
+    where the target is not text."""
+    if isinstance(source, (T.FloatType, T.DoubleType)):
+        return F.when(~F.isnan(col), col)
+    if isinstance(source, T.StringType):
+        return F.when(F.trim(col) != "", col)
+    return col
+
+
 def strict_cast(col: Column, target: T.DataType, label: str) -> Column:
     """Cast ``col`` to ``target``; NULL stays NULL, a value that does not fit fails.
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
 # Text forms accepted for a creation time: a date with an optional time of day
-# and optional fractional seconds (1 to 6 digits).
-CREATED_TEXT_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]"
+# and optional fractional seconds (1 to 9 digits).
+CREATED_TEXT_FORMAT = "yyyy-MM-dd[ HH:mm:ss[.SSSSSSSSS]]"
 
 
 def parse_created_date(col: Column, source_type: T.DataType) -> Column:

@@ -45,13 +45,12 @@ def newest_candidate_projects(project: DataFrame, sample: DataFrame,
 
 
 def sample_counts_by_quote(project: DataFrame, sample: DataFrame, registry: DataFrame,
-                           cutoff=None, approximate: bool = False,
-                           rsd: float = 0.01) -> DataFrame:
+                           cutoff=None, approximate: bool = False) -> DataFrame:
     """Distinct identified samples per candidate quote (0 when none).
 
-    With ``approximate`` the count is a HyperLogLog++ estimate (``rsd`` is its
-    relative standard deviation), merged from per-task sketches, for inputs too
-    large for an exact distinct.
+    With ``approximate`` the count is an estimate merged from per-task sketches,
+    for inputs too large for an exact distinct. A sketch grows with its content:
+    small counts are exact, large ones lie within about 1%.
     """
     candidates = (candidate_projects(project, registry, cutoff)
                   .where(F.col("quote_id").isNotNull()).select("id", "quote_id"))
@@ -60,7 +59,7 @@ def sample_counts_by_quote(project: DataFrame, sample: DataFrame, registry: Data
     pairs = ids.join(candidates, ids["project_id"] == candidates["id"], "inner")
     if approximate:
         counts = pairs.groupBy("quote_id").agg(
-            F.approx_count_distinct("sample_id", rsd).cast("double").alias("n"))
+            F.hll_sketch_estimate(F.hll_sketch_agg("sample_id", 14)).cast("double").alias("n"))
         zero = F.lit(0.0)
     else:
         counts = pairs.select("quote_id", "sample_id").distinct() \

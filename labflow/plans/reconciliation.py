@@ -149,11 +149,11 @@ GROUP BY c.quote_id
 
 def approx_sample_counts_by_quote(spark: SparkSession, source_dir: str,
                                   cutoff=None) -> DataFrame:
-    """Estimated distinct identified samples per candidate quote (HyperLogLog++)."""
+    """Estimated distinct identified samples per candidate quote."""
     core = load_core(spark, source_dir)
     return audits.sample_counts_by_quote(
-        core.project, core.sample, core.registry, cutoff, approximate=True,
-        rsd=0.01).withColumnRenamed("n", "est_samples")
+        core.project, core.sample, core.registry, cutoff,
+        approximate=True).withColumnRenamed("n", "est_samples")
 
 
 def newest_candidate_projects(spark: SparkSession, source_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
 from labflow import schemas
-from labflow.functions.casts import strict_cast
+from labflow.functions.casts import blank_to_null, strict_cast
 from labflow.functions.dates import parse_created_date
 from labflow.functions.names import clean_name
 
@@ -36,7 +36,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
         elif source.dataType == target and not isinstance(target, (T.FloatType, T.DoubleType)):
             expr = col
         else:
-            expr = strict_cast(col, target, f"{table}.{field.name}")
+            expr = strict_cast(blank_to_null(col, source.dataType), target,
+                               f"{table}.{field.name}")
         out.append(expr.alias(field.name))
     return positional.select(*out)
 

@@ -15,6 +15,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -48,10 +49,10 @@ def _column_index(ref: str) -> int:
 
 def _number_text(raw: str) -> str:
     """Spreadsheet numbers as text: whole numbers without a trailing '.0'."""
-    value = float(raw)
-    if value.is_integer() and abs(value) < 2 ** 53:
+    value = Decimal(raw.strip())
+    if value.is_finite() and value == value.to_integral_value():
         return str(int(value))
-    return repr(value)
+    return repr(float(value))
 
 
 def _text_of(element: ElementTree.Element) -> str:
@@ -126,7 +127,8 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
         index = int(row_number) - 1 if row_number else len(rows)
         while len(rows) < index:
             rows.append([])
-        width = max(cells) + 1 if cells else 0
+        # Formatted cells without a value do not widen a row.
+        width = max((i + 1 for i, v in cells.items() if v is not None), default=0)
         rows.append([cells.get(i) for i in range(width)])
         element.clear()
     return rows
