@@ -90,8 +90,7 @@ class ExampleIndex:
             rows, weights = np.array(rows, np.int64), np.array(weights)
             most = np.zeros(blocks)
             np.maximum.at(most, rows // _BLOCK, weights)
-            self.postings[term] = rows, weights, np.searchsorted(
-                rows, np.arange(blocks + 1) * _BLOCK)
+            self.postings[term] = rows, weights
             self.most[term] = most
 
     def unit(self, counts: dict[bytes, int]) -> dict[bytes, float]:
@@ -105,18 +104,22 @@ class ExampleIndex:
         query = self.unit(counts)
         bounds = sum(w * self.most[t] for t, w in query.items())
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0]:
-                break
-            cosines = np.zeros(_BLOCK)
+        order, at, many = np.argsort(-bounds, kind="stable"), 0, 4
+        while at < len(order) and bounds[order[at]] > 0 and not (
+                len(best) == k and bounds[order[at]] < best[-1][0]):
+            opened = np.zeros(len(order), bool)  # each time twice as many blocks
+            opened[order[at:at + many]] = True
+            cosines = np.zeros(len(order) * _BLOCK)
             for term, weight in query.items():
-                rows, weights, starts = self.postings[term]
-                part = slice(starts[block], starts[block + 1])
-                cosines[rows[part] - block * _BLOCK] += weight * weights[part]
-            found = [(float(cosines[i]), int(block) * _BLOCK + int(i))
-                     for i in np.flatnonzero(cosines)]
-            found = [x for x in found if own is None or self.ids[x[1]] != own]
+                rows, weights = self.postings[term]
+                part = opened[rows // _BLOCK]
+                cosines[rows[part]] += weight * weights[part]
+            rows = np.flatnonzero(cosines)
+            rows = rows[np.argsort(-cosines[rows], kind="stable")[:k + 1]]
+            found = [(float(cosines[i]), int(i)) for i in rows
+                     if own is None or self.ids[i] != own]
             best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
+            at, many = at + many, 2 * many
         return best
 
     def score(self, text: bytes | None, own, k: int) -> tuple[float, list[tuple[float, int]]]:
@@ -153,9 +156,11 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                     names=["key", "label", "terms"])
         return map_batches(sample, count, f"key {kind}, label int, terms map<binary, int>")
 
-    seen = counted().select("label", F.explode(F.map_keys("terms")).alias("term")).groupBy(
-        "term").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+    seen = materialize(counted().select("label", F.explode(F.map_keys("terms")).alias("term")).groupBy(
+        "term").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")), "term-counts")
     # Likelihood-ratio test: is the term's share among label 1 larger by chance?
+    # The more terms there are, the more must speak against chance.
+    least = 2 * math.log(seen.count() + 1)
     share = (F.col("a") + F.col("b")) / F.lit(max(1, ones + zeros))
 
     def surprise(many, total):
@@ -165,7 +170,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                 + surprise(F.col("b"), zeros * share)
                 + surprise(zeros - F.col("b"), zeros * (1 - share)))
     telling = (seen.where((F.col("a") > 2) & (F.col("a") * zeros > F.col("b") * ones))
-               .select("term", share.alias("share"), gain.alias("gain")).where("gain > 12")
+               .select("term", share.alias("share"), gain.alias("gain")).where(F.col("gain") > least)
                .orderBy(F.desc("gain"), "term").limit(most_terms))
     idf = TellingTerms({bytes(r.term): 1 - math.log(r.share) for r in telling.collect()})
     rows = counted(idf).collect()  # at most most_examples rows of known terms
