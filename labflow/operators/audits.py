@@ -10,6 +10,7 @@ from labflow.operators.reconcile import (
     candidate_projects, projects_of_quotes, sample_library_pairs,
 )
 from labflow.operators.skew import attach_many
+from labflow.session import materialize
 
 
 def _exact_name_match(sample: DataFrame, library: DataFrame) -> Column:
@@ -245,3 +246,79 @@ def samplesheet_index_clashes(sheet: DataFrame) -> DataFrame:
 
 def export_key_of(quote_col: str = "quote_id", tag_col: str = "project_tag") -> Column:
     return project_key(F.col(quote_col), F.col(tag_col))
+
+
+def _blank(name: str) -> Column:
+    return F.col(name).isNull() | ~F.col(name).rlike(r"\S")
+
+
+def samplesheet_pool_check(sheet: DataFrame) -> DataFrame:
+    """What would stop each pool of ``sheet`` (distinct sample sheet rows) in
+    sequencing: rows without a sample id or a first index, index sequences with
+    other letters than A, C, G, T and N, and more than one layout of index
+    lengths. NULL keys and pools are groups of their own; case and outer white
+    space of sequences do not matter."""
+    def sequence(name: str) -> Column:
+        return F.when(_blank(name), "").otherwise(_loose(F.col(name)))
+
+    def many(condition: Column) -> Column:
+        return F.count(F.when(condition, 1))
+
+    rows = sheet.select("Sample_Project", "Pool_Number", _blank("Sample_ID").alias("no_id"),
+                        sequence("index").alias("first"), sequence("index2").alias("second"))
+    layout = F.struct(F.char_length("first").alias("first"), F.char_length("second").alias("second"))
+    return rows.groupBy("Sample_Project", "Pool_Number").agg(
+        F.count(F.lit(1)).alias("n_rows"), many(F.col("no_id")).alias("no_sample_id"),
+        many(F.col("first") == "").alias("no_index"),
+        many(F.concat("first", "second").rlike("[^acgtn]")).alias("bad_index"),
+        F.count_distinct(F.when(F.col("first") != "", layout)).alias("n_layouts"))
+
+
+def export_rows_by_project(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows that each project adds to both outputs, largest share first.
+
+    ``rows`` are export rows. Every one of them gives a sample sheet row, and a
+    metadata row for each quote sheet line of its quote, so counts per project
+    and per quote are enough. ``key_share`` adds up the projects that share files.
+    """
+    lines = quotes.where(F.col("quote_id").isNotNull()).groupBy("quote_id").agg(
+        F.count(F.lit(1)).alias("lines"))
+    sized = rows.groupBy("project_id", "quote_id", "project_tag").agg(
+        F.count(F.lit(1)).alias("samplesheet_rows")).join(lines, "quote_id", "left").select(
+        F.col("project_id").alias("project_row_id"),
+        project_key(F.col("quote_id"), F.col("project_tag")).alias("project_igf_id"),
+        (F.col("samplesheet_rows") * F.coalesce("lines", F.lit(0))).alias("metadata_rows"),
+        "samplesheet_rows").withColumn("both", F.col("metadata_rows") + F.col("samplesheet_rows"))
+    sized = materialize(sized, "rows-by-project")
+    total = F.lit(sized.agg(F.sum("both")).first()[0])
+    keys = sized.where(F.col("project_igf_id").isNotNull()).groupBy("project_igf_id").agg(
+        F.sum("both").alias("of_key"))
+    return sized.join(keys, "project_igf_id", "left").select(
+        "project_row_id", "project_igf_id", "metadata_rows", "samplesheet_rows",
+        (F.col("both") / total).alias("share"), (F.col("of_key") / total).alias("key_share")
+    ).orderBy(F.desc("share"), "project_row_id")
+
+
+def library_name_repairs(sample: DataFrame, library: DataFrame) -> DataFrame:
+    """The sample name that each library misses by case or outer white space only.
+
+    ``new_name`` is given if just one name of the project comes near;
+    ``fills_gap`` tells whether no other library has that name yet.
+    """
+    names = sample.where(F.col("project_id").isNotNull() & F.col("sample_name").isNotNull()) \
+        .select(F.col("project_id").alias("name_project"), "sample_name").distinct()
+    exact = ((library["project_id"] == names["name_project"])
+             & (library["library_name"] == names["sample_name"]))
+    missed = library.join(names, exact, "left_anti").select(
+        F.col("id").alias("library_row_id"), "project_id", "library_name",
+        _loose(F.col("library_name")).alias("loose"))
+    near = names.groupBy(F.col("name_project").alias("project_id"),
+                         _loose(F.col("sample_name")).alias("loose")).agg(
+        F.count(F.lit(1)).alias("n_names"), F.min("sample_name").alias("one_name"))
+    taken = _library_keys(library)
+    found = missed.join(near, ["project_id", "loose"]).withColumn(
+        "new_name", F.when(F.col("n_names") == 1, F.col("one_name")))
+    return found.join(taken, (found["project_id"] == taken["lib_project_id"])
+                      & (found["new_name"] == taken["lib_name"]), "left").select(
+        "library_row_id", "project_id", "library_name", "n_names", "new_name",
+        F.when(F.col("new_name").isNotNull(), F.col("lib_name").isNull()).alias("fills_gap"))

@@ -19,7 +19,7 @@ class CoreTables(NamedTuple):
     project: DataFrame   # id, quote_id, project_tag, date_created, library_preparation
     sample: DataFrame    # id, project_id, sample_id, sample_name, species, sample_type, sample_description
     library: DataFrame   # id, project_id, library_name, library_type, plate, well, i7_id, i7_seq, i5_id, i5_seq, pool_no
-    quotes: DataFrame    # quote_id, contact, contact_email, sequencing_type, lanes
+    quotes: DataFrame | None  # quote_id, contact, contact_email, sequencing_type, lanes
     registry: DataFrame  # project_igf_id
 
 
@@ -58,7 +58,7 @@ def to_core(sources: SourceTables) -> CoreTables:
         project=core_projects(sources.project),
         sample=core_samples(sources.sample),
         library=core_libraries(sources.library),
-        quotes=core_quotes(sources.quotes),
+        quotes=None if sources.quotes is None else core_quotes(sources.quotes),
         registry=core_registry(sources.registry),
     )
 

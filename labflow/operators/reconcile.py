@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from labflow.functions.keys import quote_prefix
+from labflow.functions.keys import project_key, quote_prefix
 from labflow.session import materialize
 
 DEFAULT_CUTOFF = dt.date(2020, 1, 1)
@@ -97,6 +97,18 @@ def projects_of_quotes(project: DataFrame, quotes: DataFrame) -> DataFrame:
     return project.join(quotes.select("quote_id"), "quote_id", "left_semi")
 
 
+def exported_project_keys(project: DataFrame, sample: DataFrame,
+                          quotes: DataFrame) -> DataFrame:
+    """``quote_id`` and ``project_igf_id`` of the projects of ``quotes`` that have
+    samples, once each: the keys the export rows will have."""
+    sampled = sample.where(F.col("project_id").isNotNull()).select(
+        F.col("project_id").alias("sampled_id")).distinct()
+    projects = projects_of_quotes(project, quotes)
+    return (projects.join(sampled, projects["id"] == sampled["sampled_id"], "left_semi")
+            .select("quote_id", project_key(F.col("quote_id"), F.col("project_tag"))
+                    .alias("project_igf_id")).distinct())
+
+
 def sample_library_pairs(sample: DataFrame, library: DataFrame) -> DataFrame:
     """Every sample with each library of its project carrying exactly its name.
 

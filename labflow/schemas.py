@@ -1,8 +1,8 @@
 """Fixed schemas of the five sources and of the two exports.
 
-The laboratory database and the quote workbook bind their columns by
-position: whatever a source calls its columns, the n-th column is read as the
-n-th name below with the n-th type. Names are the source names in lower
+Files bind their columns by position: whatever a source calls its columns, the
+n-th column is read as the n-th name below with the n-th type. Tables of the
+laboratory database are first put into this order by name. Names are the source names in lower
 snake_case (micro sign as ``u``, percent as ``pct``; a repeated workbook
 header gets the suffix ``_1``).
 """

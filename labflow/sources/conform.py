@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from labflow import schemas
 from labflow.functions.casts import blank_to_null, strict_cast
 from labflow.functions.dates import parse_created_date
-from labflow.functions.names import clean_name
+from labflow.functions.names import clean_name, matching_name
 
 
 class SchemaMismatch(ValueError):
@@ -42,6 +42,23 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return positional.select(*out)
 
 
+def select_by_name(df: DataFrame, columns: list[str], table: str) -> DataFrame:
+    """The listed ``columns`` of ``df`` in their order, whatever their order there.
+
+    Names match by letters and digits alone (``Well position`` is
+    ``well_position``). Other columns are left out and never read; a listed
+    column that is missing or there twice fails at once, by its name.
+    """
+    found: dict[str, list[str]] = {}
+    for name in df.columns:
+        found.setdefault(matching_name(name), []).append(name)
+    own = [found.get(matching_name(c), []) for c in columns]
+    wrong = [c for c, names in zip(columns, own) if len(names) != 1]
+    if wrong:
+        raise SchemaMismatch(f"{table}: columns missing or ambiguous: {', '.join(wrong)}")
+    return df.select(*[F.col("`" + names[0].replace("`", "``") + "`") for names in own])
+
+
 def clean_column_names(df: DataFrame) -> DataFrame:
     """Rename columns as the library schema does: no parentheses, µ as u, % as PCT."""
     return df.toDF(*[clean_name(c) for c in df.columns])

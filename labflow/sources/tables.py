@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labflow import schemas
 from labflow.sources.conform import (
-    read_libraries, read_projects, read_quotes, read_registry, read_samples,
+    read_libraries, read_projects, read_quotes, read_registry, read_samples, select_by_name,
 )
 from labflow.sources.jdbc import jdbc_scan
 from labflow.sources.registry import read_registry_text
@@ -29,7 +30,7 @@ class SourceTables(NamedTuple):
     project: DataFrame
     sample: DataFrame
     library: DataFrame
-    quotes: DataFrame
+    quotes: DataFrame | None
     registry: DataFrame
 
 
@@ -37,14 +38,16 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def load_sources(spark: SparkSession, folder: str) -> SourceTables:
-    """Read and type all five sources from ``folder``; nothing is filtered."""
-    raw = {k: read_parquet_table(spark, folder, v) for k, v in SOURCE_TABLES.items()}
+def load_sources(spark: SparkSession, folder: str, quotes: bool = True) -> SourceTables:
+    """Read and type the sources in ``folder``; nothing is filtered. Jobs that need
+    no quote sheet can do without it (``quotes=False``: the field is None)."""
+    raw = {k: read_parquet_table(spark, folder, v) for k, v in SOURCE_TABLES.items()
+           if quotes or k != "quotes"}
     return SourceTables(
         project=read_projects(raw["project"]),
         sample=read_samples(raw["sample"]),
         library=read_libraries(raw["library"]),
-        quotes=read_quotes(raw["quotes"]),
+        quotes=read_quotes(raw["quotes"]) if quotes else None,
         registry=read_registry(raw["registry"]),
     )
 
@@ -61,21 +64,23 @@ def load_tables(spark: SparkSession, jdbc_url: str, quotes_path: str, registry_p
 
     The three database tables are scanned over JDBC in ``partitions`` parallel
     id ranges each; the quote workbooks (a folder or file of .xlsx) are decoded
-    on the executors; the registry is tab-separated text. Columns bind by
-    position to the fixed schemas. Nothing is read until a query runs.
+    on the executors; the registry is tab-separated text. Database columns are chosen
+    by name, in any order and beside others; those of the workbooks bind by
+    position. Nothing is read until a query runs.
     """
     names = {**DATABASE_TABLES, **(tables or {})}
     # Database timestamps are wall-clock times: read them without a time zone.
     properties = {"preferTimestampNTZ": "true", **(properties or {})}
 
-    def scan(kind: str) -> DataFrame:
-        return jdbc_scan(spark, jdbc_url, names[kind], None, partitions=partitions,
-                         id_column=id_column, properties=properties)
+    def scan(kind: str, columns: list[str]) -> DataFrame:
+        table = jdbc_scan(spark, jdbc_url, names[kind], None, partitions=partitions,
+                          id_column=id_column, properties=properties)
+        return select_by_name(table, columns, names[kind])
 
     return SourceTables(
-        project=read_projects(scan("project")),
-        sample=read_samples(scan("sample")),
-        library=read_libraries(scan("library")),
+        project=read_projects(scan("project", schemas.PROJECT_COLUMNS)),
+        sample=read_samples(scan("sample", schemas.SAMPLE_COLUMNS)),
+        library=read_libraries(scan("library", schemas.LIBRARY_COLUMNS)),
         quotes=read_quote_workbooks(spark, quotes_path),
         registry=read_registry_text(spark, registry_path),
     )

@@ -71,6 +71,9 @@ PAIRS = {
     "export_samplesheet_files": (E.export_samplesheet_files, E.EXPORT_SAMPLESHEET_FILES_SQL),
     "samplesheet_index_clashes": (A.samplesheet_index_clashes,
                                   A.SAMPLESHEET_INDEX_CLASHES_SQL),
+    "samplesheet_pool_check": (A.samplesheet_pool_check, A.SAMPLESHEET_POOL_CHECK_SQL),
+    "export_rows_by_project": (A.export_rows_by_project, A.EXPORT_ROWS_BY_PROJECT_SQL),
+    "library_name_repairs": (A.library_name_repairs, A.LIBRARY_NAME_REPAIRS_SQL),
 }
 
 
