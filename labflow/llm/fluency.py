@@ -70,10 +70,11 @@ def _exploded(order: int):
                 if len(codes) > 24:
                     codes, counts = _summed(codes, counts)
         codes, counts = _summed(codes, counts)
-        return pa.table({
-            "gram": pa.array(codes[0].view(np.int64)), "n": pa.array(counts[0]),
-            "bucket": pa.array(np.full(len(codes[0]), documents.column("bucket")[0].as_py()),
-                               pa.int32())})
+        # Bucket and count in one number: both sides of the later join then read
+        # the same columns, so texts are exploded and n-grams shuffled only once.
+        bucket = documents.column("bucket")[0].as_py() << 32
+        return pa.table({"gram": pa.array(codes[0].view(np.int64)),
+                         "bucket_and_n": pa.array(bucket + counts[0])})
     return explode
 
 
@@ -124,9 +125,11 @@ def score_fluency(docs: DataFrame, key: str = "doc_id", text: str = "text", orde
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn(
         "bucket", F.pmod(F.xxhash64("key", "text"), F.lit(size // _BUCKET + 1)).cast("int"))
     exploded = rows.groupBy("bucket").applyInArrow(
-        _exploded(order), "gram bigint, n bigint, bucket int").repartition("gram")
-    totals = exploded.groupBy("gram").agg(F.sum("n").alias("total"))
-    joined = exploded.join(totals, "gram").select("bucket", "gram", "total")
+        _exploded(order), "gram bigint, bucket_and_n bigint").repartition("gram")
+    n = F.col("bucket_and_n").bitwiseAND(F.lit((1 << 32) - 1))
+    totals = exploded.groupBy("gram").agg(F.sum(n).alias("total"))
+    joined = exploded.join(totals, "gram").select(
+        F.shiftright("bucket_and_n", 32).cast("int").alias("bucket"), "gram", "total")
     kind = rows.schema["key"].dataType.simpleString()
     scored = rows.groupBy("bucket").cogroup(joined.groupBy("bucket")).applyInArrow(
         _scored(order, backoff), f"key {kind}, n_scored bigint, log_score double")
