@@ -7,13 +7,14 @@ few are ever moved:
 1. Every window of ``length`` bytes is filed under its smallest hashed 16-byte
    part. Equal windows share that key, and neighbouring windows mostly do too,
    so a text is a short list of runs with one key each.
-2. Keys that occur in one document only are dropped.
-3. The remaining runs are sent to their key with a hash of their text. A run
-   whose text an earlier document has too is a repeat as a whole.
-4. Where texts with one key differ (mostly where a passage begins or ends), one
+2. Documents are dealt into buckets. Each bucket sends the key, a hash of the
+   text and the smallest document id of its distinct runs, and learns two bits of
+   each: does an earlier document have the same text, and do other texts share
+   the key? A run that an earlier document has too is a repeat as a whole.
+3. Where texts with one key differ (mostly where a passage begins or ends), one
    run of each text follows in full. Sorting the windows puts equal ones
    together, and the smallest document id of each class tells the repeats.
-5. The repeated spans return to the documents.
+4. The repeated spans return to the documents.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from labflow.llm.tables import map_batches, read_table
 _PART = 16  # bytes that are hashed to file a window
 _CHUNK = 1 << 20  # text bytes hashed at once
 _BUCKET = 4 << 20  # text bytes of the documents that one task call holds
+_SLOT = 32 << 20  # text bytes whose runs are compared in one task call
+_ODD = 0x9E3779B97F4A7C15  # multiplier of hashes
+_EVEN_OUT = pow(_ODD, -1, 1 << 64)  # its inverse
 _LAST = 2 ** 63 - 1  # place of documents without an id: after all others
 
 
@@ -44,15 +48,23 @@ def _mixed(value: np.ndarray) -> np.ndarray:
     return value
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """1, base, base ** 2, ... modulo 2 ** 64."""
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors)
+
+
 def window_runs(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(key, first, stop) of the runs of window starts with one key. ``text``
-    holds several documents that end at ``ends``; no window crosses an end."""
+    """(key, hash of the text, first, stop) of the runs of window starts with one
+    key. ``text`` holds several documents that end at ``ends``; no window crosses
+    an end."""
     windows = len(text) - length + 1
     if windows < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return *np.zeros((2, 0), np.uint64), *np.zeros((2, 0), np.int64)
     words = _words(text)
-    low = _mixed(words[:len(text) - _PART + 1] * np.uint64(0x9E3779B97F4A7C15)
-                 + words[8:8 + len(text) - _PART + 1])
+    parts = low = _mixed(words[:len(text) - _PART + 1] * np.uint64(_ODD)
+                         + words[8:8 + len(text) - _PART + 1])
     width, wanted = 1, length - _PART + 1  # smallest part of each window, by doubling
     while 2 * width <= wanted:
         low = np.minimum(low[:-width], low[width:])
@@ -69,11 +81,15 @@ def window_runs(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nda
     # A run stops where the next one starts, or at the first window that crosses.
     crossings = np.flatnonzero(~inside)
     stop = np.minimum(np.append(first[1:], windows), crossings[np.searchsorted(crossings, first)])
-    return low[first], first, stop
+    # A run's hash sums its parts, each times a power of its place in the run.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(parts * _powers(_ODD, len(parts)))])
+    hashes = (sums[stop + length - _PART] - sums[first]) * _powers(_EVEN_OUT, len(parts))[first]
+    return low[first], hashes, first, stop
 
 
-def _chunks(texts: list[bytes], length: int):
-    """Runs of several documents: key, document's position, start, stop."""
+def _runs(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """Key, hash, document's position, start and stop (in bytes) of all runs."""
+    found = []
     at = 0
     while at < len(texts):
         stop, size = at, 0
@@ -81,49 +97,13 @@ def _chunks(texts: list[bytes], length: int):
             size += len(texts[stop])
             stop += 1
         ends = np.cumsum([len(t) for t in texts[at:stop]])
-        key, first, last = window_runs(np.frombuffer(b"".join(texts[at:stop]), np.uint8), ends,
-                                       length)
+        key, text, first, last = window_runs(
+            np.frombuffer(b"".join(texts[at:stop]), np.uint8), ends, length)
         doc = np.searchsorted(ends, first, "right")
         begin = np.concatenate([[0], ends])[doc]
-        yield key.view(np.int64), at + doc, first - begin, last - begin
+        found.append((key, text, at + doc, first - begin, last - begin + length - 1))
         at = stop
-
-
-def _keys(length: int):
-    """(key, bucket) once for each document and key."""
-    def find(batches):
-        for batch in even_batches(batches, "text", _BUCKET):
-            buckets = batch.column("bucket").to_numpy()
-            for key, doc, _, _ in _chunks(batch.column("text").to_pylist(), length):
-                order = np.lexsort((key, doc))
-                key, doc = key[order], doc[order]
-                new = np.ones(len(key), bool)
-                new[1:] = (np.diff(key) != 0) | (np.diff(doc) != 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[new]), pa.array(buckets[doc[new]])], names=["key", "bucket"])
-    return find
-
-
-def _several(batches):
-    """Rows of a stream sorted by key whose key comes more than once."""
-    last, kept = None, None  # the last row: its key, and its bucket if not passed on yet
-    for batch in batches:
-        key, bucket = batch.column("key").to_numpy(), batch.column("bucket").to_numpy()
-        if not len(key):
-            continue
-        same = key[1:] == key[:-1]
-        several = np.zeros(len(key), bool)
-        several[1:] |= same
-        several[:-1] |= same
-        found = [bucket[:0]], [key[:0]]
-        if last is not None and key[0] == last:
-            several[0] = True
-            if kept is not None:
-                found = [np.array([kept], bucket.dtype)], [np.array([last], key.dtype)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([*found[0], bucket[several]])),
-             pa.array(np.concatenate([*found[1], key[several]]))], names=["bucket", "key"])
-        last, kept = key[-1], None if several[-1] else bucket[-1]
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def _packed(batches):
@@ -143,38 +123,69 @@ def _unpacked(documents: pa.Table) -> tuple[pa.Table, list[bytes]]:
             documents.column("text").to_pylist(), documents.column("n_bytes").to_pylist())]
 
 
-def _requests(length: int):
-    """Runs with repeated keys, with a hash of their text. What an earlier
-    document of the same bucket has too is a repeat for certain: such spans are
-    joined and carry no hash."""
-    def ask(documents: pa.Table, repeated: pa.Table) -> pa.Table:
-        from xxhash import xxh3_64_intdigest
-
-        documents, texts = _unpacked(documents)
-        places = documents.column("place").to_numpy().tolist()
-        wanted = np.unique(repeated.column("key").to_numpy())
-        first: dict[int, int] = {}
-        rows: list[tuple] = []
-        for key, doc, start, stop in _chunks(texts, length) if len(wanted) else ():
-            at = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
-            found = np.flatnonzero(wanted[at] == key)
-            for k, d, a, b in zip(key[found].tolist(), doc[found].tolist(),
-                                  start[found].tolist(), (stop[found] + length - 1).tolist()):
-                text = xxh3_64_intdigest(texts[d][a:b]) - (1 << 63)
-                if first.setdefault(text, places[d]) == places[d]:
-                    rows.append((k, d, a, b, text, places[d]))
-                elif rows and rows[-1][4] is None and rows[-1][1] == d and a <= rows[-1][3]:
-                    rows[-1] = (*rows[-1][:3], b, None, places[d])
-                else:
-                    rows.append((k, d, a, b, None, places[d]))
-        key, row, start, stop, text, place = zip(*rows) if rows else [()] * 6
-        bucket = documents.column("bucket")[0].as_py() if texts else 0
+class _Bucket:
+    """A bucket's documents and runs. Distinct runs (by key and text) are sorted
+    by slot, the task call that compares them; ``first`` has the earliest run of
+    each, and ``number`` tells which distinct run every run is."""
+
+    def __init__(self, documents: pa.Table, length: int, slots: int):
+        documents, self.texts = _unpacked(documents)
+        self.key, self.hash, self.row, self.start, self.stop = _runs(self.texts, length)
+        self.place = documents.column("place").to_numpy()[self.row]
+        slot, short = (self.key >> np.uint64(32)) % np.uint64(slots), self.key.astype(np.uint32)
+        order = np.lexsort((self.hash, short, slot))  # stable: earlier documents first
+        new = np.ones(len(order), bool)
+        new[1:] = False
+        for column in (slot, short, self.hash):
+            new[1:] |= column[order[1:]] != column[order[:-1]]
+        self.first = order[new]
+        self.number = np.empty(len(order), np.int64)
+        self.number[order] = np.cumsum(new) - 1
+        self.short = short[self.first]
+        self.slots, begins = np.unique(slot[self.first], return_index=True)
+        self.bounds = np.append(begins, len(self.first))
+
+
+def _sent(length: int, slots: int):
+    """One row for each slot, with the distinct runs that a bucket has for it."""
+    def send(documents: pa.Table) -> pa.Table:
+        own = _Bucket(documents, length, slots)
+        spans = list(zip(own.bounds[:-1], own.bounds[1:]))
+        texts, places = own.hash[own.first], own.place[own.first]
         return pa.table({
-            "key": pa.array(key, pa.int64()), "bucket": pa.array([bucket] * len(rows), pa.int32()),
-            "row": pa.array(row, pa.int32()), "start": pa.array(start, pa.int32()),
-            "stop": pa.array(stop, pa.int32()), "hash": pa.array(text, pa.int64()),
-            "place": pa.array(place, pa.int64())})
-    return ask
+            "slot": pa.array(own.slots.astype(np.int32)),
+            "bucket": pa.array([documents.column("bucket")[0].as_py()] * len(spans), pa.int32()),
+            "keys": pa.array([own.short[a:b].tobytes() for a, b in spans], pa.binary()),
+            "texts": pa.array([texts[a:b].tobytes() for a, b in spans], pa.binary()),
+            "places": pa.array([pa.compress(places[a:b].tobytes(), "zstd", asbytes=True)
+                                for a, b in spans], pa.binary())})
+    return send
+
+
+def _compared(rows: pa.Table) -> pa.Table:
+    """Two bits for each run of a slot: ``known`` if an earlier document of
+    another bucket has the same text, ``mixed`` if other texts share its key."""
+    keys = rows.column("keys").to_pylist()
+    sizes = [len(k) // 4 for k in keys]
+    key = np.frombuffer(b"".join(keys), np.uint32)
+    text = np.frombuffer(b"".join(rows.column("texts").to_pylist()), np.uint64)
+    place = np.frombuffer(b"".join(
+        pa.decompress(p, 8 * n, "zstd", asbytes=True)
+        for p, n in zip(rows.column("places").to_pylist(), sizes)), np.int64)
+    order = np.lexsort((place, text, key))
+    new_key = np.ones(len(key), bool)
+    new_key[1:] = key[order[1:]] != key[order[:-1]]
+    new_text = new_key.copy()
+    new_text[1:] |= text[order[1:]] != text[order[:-1]]
+    number = np.cumsum(new_key) - 1
+    known, mixed = np.empty((2, len(key)), bool)
+    known[order] = place[order] > place[order[new_text]][np.cumsum(new_text) - 1]
+    mixed[order] = np.bincount(number, new_text)[number] > 1
+    ends = np.cumsum(sizes)
+    bits = [pa.array([np.packbits(b[e - n:e]).tobytes() for e, n in zip(ends, sizes)], pa.binary())
+            for b in (known, mixed)]
+    return pa.table({"slot": rows.column("slot"), "bucket": rows.column("bucket"),
+                     "known": bits[0], "mixed": bits[1]})
 
 
 def _whole_keys(function):
@@ -197,47 +208,38 @@ def _whole_keys(function):
     return apply
 
 
-def _compared(rows: pa.Table):
-    """Of runs with a hash: ``text`` 0 if an earlier document has the same text,
-    1 if only other texts share the key. Runs that nothing repeats go."""
-    given = rows.column("hash").is_valid().to_numpy()
-    key, text, place = (rows.column(c).fill_null(0).to_numpy() for c in ("key", "hash", "place"))
-    order = np.lexsort((place, text, ~given, key))
-    given, key, text, place = given[order], key[order], text[order], place[order]
-    new_key = np.ones(len(key), bool)
-    new_key[1:] = key[1:] != key[:-1]
-    new_text = new_key.copy()
-    new_text[1:] |= (text[1:] != text[:-1]) | (given[1:] != given[:-1])
-    number = np.cumsum(new_key) - 1
-    texts = np.bincount(number, new_text & given)[number]
-    later = place > place[np.flatnonzero(new_text)][np.cumsum(new_text) - 1]
-    repeat = ~given | later
-    keep = repeat | (texts > 1)
-    found = rows.take(pa.array(order[keep])).drop_columns(["hash"]).append_column(
-        "ask", pa.array(~repeat[keep]))
-    yield from found.select(["key", "bucket", "row", "start", "stop", "ask"]).to_batches()
-
-
-def _texts(documents: pa.Table, runs: pa.Table) -> pa.Table:
-    """The asked runs with their text; all other spans, joined where they touch."""
-    documents, texts = _unpacked(documents)
-    runs = runs.sort_by([("ask", "ascending"), ("row", "ascending"), ("start", "ascending")])
-    ask = runs.column("ask").to_numpy().astype(bool)
-    row, start, stop = (runs.column(c).to_numpy() for c in ("row", "start", "stop"))
-    reach = np.maximum.accumulate(row.astype(np.int64) << 32 | stop)  # furthest stop so far
-    begins = np.ones(len(row), bool)
-    begins[1:] = ask[1:] | ((row.astype(np.int64)[1:] << 32 | start[1:]) > reach[:-1])
-    begins = np.flatnonzero(begins)
-    ends = np.append(begins[1:], len(row)) - 1
-    stops = np.where(ask[begins], stop[begins], reach[ends[:len(begins)]] & 0xFFFFFFFF)
-    places = documents.column("place").to_numpy()
-    runs = runs.take(pa.array(begins))
-    return pa.table({
-        "key": runs.column("key"), "bucket": runs.column("bucket"), "row": runs.column("row"),
-        "start": runs.column("start"), "stop": pa.array(stops, pa.int32()),
-        "text": pa.array([texts[r][a:b] if q else None for q, r, a, b in zip(
-            ask[begins], row[begins], start[begins], stops)], pa.binary()),
-        "place": pa.array(places[row[begins]], pa.int64())})
+def _texts(length: int, slots: int):
+    """Runs that must be compared byte by byte, with their text; repeats that are
+    certain already, joined where they touch, without one."""
+    def give(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _Bucket(documents, length, slots)
+        answers = answers.sort_by("slot")
+        known, mixed = (np.concatenate([np.zeros(0, bool), *[
+            np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool)
+            for bits, n in zip(answers.column(name).to_pylist(), np.diff(own.bounds))]])
+            for name in ("known", "mixed"))
+        repeat = known[own.number] | (own.place > own.place[own.first][own.number])
+        ask = np.flatnonzero(mixed[own.number] & ~repeat)
+        sure = np.flatnonzero(repeat)
+        sure = sure[np.lexsort((own.start[sure], own.row[sure]))]
+        row, start, stop = own.row[sure], own.start[sure], own.stop[sure]
+        reach = np.maximum.accumulate(row << 32 | stop)  # furthest stop so far
+        begins = np.ones(len(sure), bool)
+        begins[1:] = (row[1:] << 32 | start[1:]) > reach[:-1]
+        begins = np.flatnonzero(begins)
+        stops = reach[np.append(begins[1:], len(sure))[:len(begins)] - 1] & 0xFFFFFFFF
+        runs = np.concatenate([sure[begins], ask])
+        texts = [own.texts[r][a:b] for r, a, b in zip(own.row[ask], own.start[ask], own.stop[ask])]
+        bucket = documents.column("bucket")[0].as_py() if documents.num_rows else 0
+        return pa.table({
+            "key": pa.array(own.key[runs].view(np.int64)),
+            "bucket": pa.array([bucket] * len(runs), pa.int32()),
+            "row": pa.array(own.row[runs].astype(np.int32)),
+            "start": pa.array(own.start[runs].astype(np.int32)),
+            "stop": pa.array(np.concatenate([stops, own.stop[ask]]).astype(np.int32)),
+            "text": pa.array([None] * len(begins) + texts, pa.binary()),
+            "place": pa.array(own.place[runs])})
+    return give
 
 
 def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
@@ -247,7 +249,7 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
     offsets = [*range(0, length - 7, 8), length - 8]
     value = np.zeros(len(first), np.uint64)
     for offset in offsets:
-        value = _mixed(value * np.uint64(0x9E3779B97F4A7C15) + words[first + offset])
+        value = _mixed(value * np.uint64(_ODD) + words[first + offset])
     order = np.argsort(value, kind="stable")
     first, place = first[order], place[order]
     new = np.zeros(len(order), bool)
@@ -340,20 +342,17 @@ def remove_repeats(docs: DataFrame, carried: str = "doc_id", key: str = "doc_id"
         F.col(carried).alias("carried"), F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST))
         .alias("place"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     ).withColumn("bucket", F.pmod(F.xxhash64("place", "text"), F.lit(buckets)).cast("int"))
-    keys = map_batches(documents.select("bucket", "text"), _keys(length), "key bigint, bucket int")
-    repeated = map_batches(keys.repartition("key").sortWithinPartitions("key"), _several,
-                           "bucket int, key bigint")
+    slots = total // _SLOT + 1
     kind = documents.schema["carried"].dataType.simpleString()
     packed = map_batches(documents.withColumn("n_bytes", F.length("text").cast("bigint")), _packed,
                          f"carried {kind}, place bigint, text binary, bucket int, n_bytes bigint")
-    requests = packed.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(
-        _requests(length), "key bigint, bucket int, row int, start int, stop int, hash bigint, "
-                           "place bigint")
-    runs = map_batches(requests.repartition("key").sortWithinPartitions("key"),
-                       _whole_keys(_compared),
-                       "key bigint, bucket int, row int, start int, stop int, ask boolean")
-    asked = packed.groupBy("bucket").cogroup(runs.groupBy("bucket")).applyInArrow(
-        _texts, "key bigint, bucket int, row int, start int, stop int, text binary, place bigint")
+    sent = packed.groupBy("bucket").applyInArrow(
+        _sent(length, slots), "slot int, bucket int, keys binary, texts binary, places binary")
+    answers = sent.groupBy("slot").applyInArrow(
+        _compared, "slot int, bucket int, known binary, mixed binary")
+    asked = packed.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
+        _texts(length, slots),
+        "key bigint, bucket int, row int, start int, stop int, text binary, place bigint")
     spans = map_batches(asked.repartition("key").sortWithinPartitions("key"), _answers(length),
                         "bucket int, row int, start int, stop int")
     return packed.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
