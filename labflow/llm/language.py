@@ -198,7 +198,7 @@ def identify_language(docs: DataFrame, model: PieceModel, key: str = "doc_id",
     def identify(batches):
         memory = worker_cache(("word likelihoods", tuple(model.languages), model.rates.tobytes()),
                               lambda: {"number": {}, "scores": np.zeros((0, len(names)))})
-        for batch in even_batches(batches, "text"):
+        for batch in even_batches(batches, "text", 2 << 20):
             if len(memory["number"]) > _REMEMBERED:
                 memory.update(number={}, scores=np.zeros((0, len(names))))
             words = [words_of(t) for t in batch.column("text").to_pylist()]
