@@ -14,6 +14,9 @@ few are ever moved:
 3. Where texts with one key differ (mostly where a passage begins or ends), one
    run of each text follows in full. Sorting the windows puts equal ones
    together, and the smallest document id of each class tells the repeats.
+   A passage that many documents have runs on into other words in each of them,
+   so its edges give one key to many texts. Such a crowded key is not compared as
+   a whole: each bucket sends the distinct windows, filed under their own hashes.
 4. The repeated spans return to the documents.
 """
 
@@ -31,6 +34,8 @@ _PART = 16  # bytes that are hashed to file a window
 _CHUNK = 1 << 20  # text bytes hashed at once
 _BUCKET = 4 << 20  # text bytes of the documents that one task call holds
 _SLOT = 32 << 20  # text bytes whose runs are compared in one task call
+_SENT = 64  # texts with one key that a bucket tells of
+_CROWD = 1 << 15  # texts with one key that are compared at once, in 50 MB or so
 _ODD = 0x9E3779B97F4A7C15  # multiplier of hashes
 _EVEN_OUT = pow(_ODD, -1, 1 << 64)  # its inverse
 _LAST = 2 ** 63 - 1  # place of documents without an id: after all others
@@ -126,7 +131,10 @@ def _unpacked(documents: pa.Table) -> tuple[pa.Table, list[bytes]]:
 class _Bucket:
     """A bucket's documents and runs. Distinct runs (by key and text) are sorted
     by slot, the task call that compares them; ``first`` has the earliest run of
-    each, and ``number`` tells which distinct run every run is."""
+    each, and ``number`` tells which distinct run every run is. ``sent`` marks the
+    distinct runs that the slot hears of, the first ``_SENT`` of each key; ``many``
+    counts the distinct runs that each of them stands for; ``head`` has the first
+    distinct run of each one's key."""
 
     def __init__(self, documents: pa.Table, length: int, slots: int):
         documents, self.texts = _unpacked(documents)
@@ -134,16 +142,31 @@ class _Bucket:
         self.place = documents.column("place").to_numpy()[self.row]
         slot, short = (self.key >> np.uint64(32)) % np.uint64(slots), self.key.astype(np.uint32)
         order = np.lexsort((self.hash, short, slot))  # stable: earlier documents first
-        new = np.ones(len(order), bool)
-        new[1:] = False
-        for column in (slot, short, self.hash):
-            new[1:] |= column[order[1:]] != column[order[:-1]]
+        new_key = np.ones(len(order), bool)
+        new_key[1:] = False
+        for column in (slot, short):
+            new_key[1:] |= column[order[1:]] != column[order[:-1]]
+        new = new_key.copy()
+        new[1:] |= self.hash[order[1:]] != self.hash[order[:-1]]
         self.first = order[new]
+        nth = np.arange(len(self.first))
+        self.head = np.maximum.accumulate(np.where(new_key[new], nth, 0))
+        self.sent = nth - self.head < _SENT
+        self.many = (self.sent + np.bincount(self.head[~self.sent], minlength=len(nth)))[self.sent]
         self.number = np.empty(len(order), np.int64)
         self.number[order] = np.cumsum(new) - 1
-        self.short = short[self.first]
-        self.slots, begins = np.unique(slot[self.first], return_index=True)
-        self.bounds = np.append(begins, len(self.first))
+        first = self.first[self.sent]
+        self.short = short[first]
+        self.slots, begins = np.unique(slot[first], return_index=True)
+        self.bounds = np.append(begins, len(first))
+
+    def answered(self, answers: pa.Table, name: str) -> np.ndarray:
+        """A bit of the answers for each distinct run; 0 for those not sent."""
+        found = np.zeros(len(self.first), bool)
+        found[self.sent] = np.concatenate([np.zeros(0, bool), *[
+            np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool)
+            for bits, n in zip(answers.column(name).to_pylist(), np.diff(self.bounds))]])
+        return found
 
 
 def _sent(length: int, slots: int):
@@ -151,41 +174,47 @@ def _sent(length: int, slots: int):
     def send(documents: pa.Table) -> pa.Table:
         own = _Bucket(documents, length, slots)
         spans = list(zip(own.bounds[:-1], own.bounds[1:]))
-        texts, places = own.hash[own.first], own.place[own.first]
+        first = own.first[own.sent]
+        texts, places = own.hash[first], own.place[first]
         return pa.table({
             "slot": pa.array(own.slots.astype(np.int32)),
             "bucket": pa.array([documents.column("bucket")[0].as_py()] * len(spans), pa.int32()),
             "keys": pa.array([own.short[a:b].tobytes() for a, b in spans], pa.binary()),
             "texts": pa.array([texts[a:b].tobytes() for a, b in spans], pa.binary()),
+            "many": pa.array([pa.compress(own.many[a:b].tobytes(), "zstd", asbytes=True)
+                              for a, b in spans], pa.binary()),
             "places": pa.array([pa.compress(places[a:b].tobytes(), "zstd", asbytes=True)
                                 for a, b in spans], pa.binary())})
     return send
 
 
-def _compared(rows: pa.Table) -> pa.Table:
-    """Two bits for each run of a slot: ``known`` if an earlier document of
-    another bucket has the same text, ``mixed`` if other texts share its key."""
+def _compared(rows: pa.Table, crowd: int) -> pa.Table:
+    """Three bits for each run of a slot: ``known`` if an earlier document of
+    another bucket has the same text, ``mixed`` if other texts share its key, and
+    ``crowded`` if the buckets have more than ``crowd`` runs with that key."""
     keys = rows.column("keys").to_pylist()
     sizes = [len(k) // 4 for k in keys]
     key = np.frombuffer(b"".join(keys), np.uint32)
     text = np.frombuffer(b"".join(rows.column("texts").to_pylist()), np.uint64)
-    place = np.frombuffer(b"".join(
+    place, many = (np.frombuffer(b"".join(
         pa.decompress(p, 8 * n, "zstd", asbytes=True)
-        for p, n in zip(rows.column("places").to_pylist(), sizes)), np.int64)
+        for p, n in zip(rows.column(name).to_pylist(), sizes)), np.int64)
+        for name in ("places", "many"))
     order = np.lexsort((place, text, key))
     new_key = np.ones(len(key), bool)
     new_key[1:] = key[order[1:]] != key[order[:-1]]
     new_text = new_key.copy()
     new_text[1:] |= text[order[1:]] != text[order[:-1]]
     number = np.cumsum(new_key) - 1
-    known, mixed = np.empty((2, len(key)), bool)
+    known, mixed, crowded = np.empty((3, len(key)), bool)
     known[order] = place[order] > place[order[new_text]][np.cumsum(new_text) - 1]
     mixed[order] = np.bincount(number, new_text)[number] > 1
+    crowded[order] = np.bincount(number, many[order])[number] > crowd
     ends = np.cumsum(sizes)
     bits = [pa.array([np.packbits(b[e - n:e]).tobytes() for e, n in zip(ends, sizes)], pa.binary())
-            for b in (known, mixed)]
+            for b in (known, mixed, crowded)]
     return pa.table({"slot": rows.column("slot"), "bucket": rows.column("bucket"),
-                     "known": bits[0], "mixed": bits[1]})
+                     "known": bits[0], "mixed": bits[1], "crowded": bits[2]})
 
 
 def _whole_keys(function):
@@ -208,43 +237,80 @@ def _whole_keys(function):
     return apply
 
 
+def _binaries(text: np.ndarray, first: np.ndarray, length: int) -> pa.Array:
+    """The strings of ``length`` bytes that start at ``first``."""
+    windows = np.ndarray((max(0, len(text) - length + 1), length), np.uint8, text, 0, (1, 1))
+    offsets = np.arange(len(first) + 1, dtype=np.int32) * np.int32(length)
+    return pa.Array.from_buffers(pa.binary(), len(first), [
+        None, pa.py_buffer(offsets), pa.py_buffer(windows[first])])
+
+
 def _texts(length: int, slots: int):
-    """Runs that must be compared byte by byte, with their text; repeats that are
-    certain already, joined where they touch, without one."""
+    """Runs that must be compared byte by byte, with their text, those of crowded
+    keys window by window; repeats that are certain already, joined where they
+    touch, without one."""
     def give(documents: pa.Table, answers: pa.Table) -> pa.Table:
         own = _Bucket(documents, length, slots)
         answers = answers.sort_by("slot")
-        known, mixed = (np.concatenate([np.zeros(0, bool), *[
-            np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool)
-            for bits, n in zip(answers.column(name).to_pylist(), np.diff(own.bounds))]])
-            for name in ("known", "mixed"))
-        repeat = known[own.number] | (own.place > own.place[own.first][own.number])
-        ask = np.flatnonzero(mixed[own.number] & ~repeat)
-        sure = np.flatnonzero(repeat)
-        sure = sure[np.lexsort((own.start[sure], own.row[sure]))]
-        row, start, stop = own.row[sure], own.start[sure], own.stop[sure]
-        reach = np.maximum.accumulate(row << 32 | stop)  # furthest stop so far
-        begins = np.ones(len(sure), bool)
-        begins[1:] = (row[1:] << 32 | start[1:]) > reach[:-1]
-        begins = np.flatnonzero(begins)
-        stops = reach[np.append(begins[1:], len(sure))[:len(begins)] - 1] & 0xFFFFFFFF
-        runs = np.concatenate([sure[begins], ask])
+        known = own.answered(answers, "known")[own.number]
+        mixed, crowded = (own.answered(answers, name)[own.head][own.number]
+                          for name in ("mixed", "crowded"))
+        repeat = known | (own.place > own.place[own.first][own.number])
+        ask = np.flatnonzero(mixed & ~crowded & ~repeat)
         texts = [own.texts[r][a:b] for r, a, b in zip(own.row[ask], own.start[ask], own.stop[ask])]
+        # Windows of crowded keys: only the earliest document with each one asks.
+        crowd = np.flatnonzero(mixed & crowded & ~repeat)
+        run, nth = _spread(own.stop[crowd] - own.start[crowd] - length + 1)
+        run = crowd[run]
+        begin = own.start[run] + nth
+        text = np.frombuffer(b"".join(own.texts), np.uint8)
+        first = begin + np.cumsum([0, *map(len, own.texts)])[own.row[run]]
+        value, again = repeated_windows(text, first, own.place[run], length)
+        row = np.concatenate([own.row[repeat], own.row[run[again]]])
+        start = np.concatenate([own.start[repeat], begin[again]])
+        stop = np.concatenate([own.stop[repeat], begin[again] + length])
+        row, start, stop = _joined(row, start, stop)
+        run, begin, first, value = run[~again], begin[~again], first[~again], value[~again]
         bucket = documents.column("bucket")[0].as_py() if documents.num_rows else 0
+        # Certain repeats are compared with nothing, so their keys only spread them.
+        spread = _mixed((row + (bucket << 32)).astype(np.uint64) * np.uint64(_ODD))
         return pa.table({
-            "key": pa.array(own.key[runs].view(np.int64)),
-            "bucket": pa.array([bucket] * len(runs), pa.int32()),
-            "row": pa.array(own.row[runs].astype(np.int32)),
-            "start": pa.array(own.start[runs].astype(np.int32)),
-            "stop": pa.array(np.concatenate([stops, own.stop[ask]]).astype(np.int32)),
-            "text": pa.array([None] * len(begins) + texts, pa.binary()),
-            "place": pa.array(own.place[runs])})
+            "key": pa.array(np.concatenate([spread, own.key[ask], value]).view(np.int64)),
+            "bucket": pa.array(np.full(len(row) + len(ask) + len(run), bucket, np.int32)),
+            "row": pa.array(np.concatenate([row, own.row[ask], own.row[run]]).astype(np.int32)),
+            "start": pa.array(np.concatenate([start, own.start[ask], begin]).astype(np.int32)),
+            "stop": pa.array(np.concatenate([stop, own.stop[ask], begin + length]).astype(np.int32)),
+            "text": pa.chunked_array([pa.nulls(len(row), pa.binary()), pa.array(texts, pa.binary()),
+                                      _binaries(text, first, length)]).combine_chunks(),
+            "place": pa.array(np.concatenate([np.zeros(len(row), np.int64), own.place[ask],
+                                              own.place[run]]))})
     return give
 
 
+def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """0 ``sizes[0]`` times, 1 ``sizes[1]`` times, ..., and the count within each."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _joined(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same spans, as one where they touch or overlap in a row."""
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    reach = np.maximum.accumulate(row << 32 | stop[order])  # furthest stop so far
+    begins = np.ones(len(row), bool)
+    begins[1:] = (row[1:] << 32 | start[1:]) > reach[:-1]
+    begins = np.flatnonzero(begins)
+    stop = reach[np.append(begins[1:], len(row))[:len(begins)] - 1] & 0xFFFFFFFF
+    return row[begins], start[begins], stop
+
+
 def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
-                     length: int) -> np.ndarray:
-    """Which of the windows starting at ``first`` also occur at a smaller place."""
+                     length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each window starting at ``first``, and whether it also occurs at a
+    smaller place."""
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
     words = _words(text)
     offsets = [*range(0, length - 7, 8), length - 8]
     value = np.zeros(len(first), np.uint64)
@@ -258,10 +324,10 @@ def repeated_windows(text: np.ndarray, first: np.ndarray, place: np.ndarray,
         part = words[first + offset]
         new[1:] |= part[1:] != part[:-1]
     group = np.cumsum(new) - 1
-    least = np.minimum.reduceat(place, np.flatnonzero(new)) if len(place) else place
+    least = np.minimum.reduceat(place, np.flatnonzero(new))
     repeated = np.zeros(len(order), bool)
     repeated[order] = least[group] < place
-    return repeated
+    return value, repeated
 
 
 def _answers(length: int):
@@ -275,10 +341,8 @@ def _answers(length: int):
             return
         texts = asked.column("text").to_pylist()
         sizes = np.array([len(t) for t in texts])
-        windows = sizes - length + 1
-        run = np.repeat(np.arange(len(texts)), windows)
-        nth = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
-        repeated = repeated_windows(
+        run, nth = _spread(sizes - length + 1)
+        _, repeated = repeated_windows(
             np.frombuffer(b"".join(texts), np.uint8), (np.cumsum(sizes) - sizes)[run] + nth,
             asked.column("place").to_numpy()[run], length)
         run, nth = run[repeated], nth[repeated]
@@ -343,13 +407,16 @@ def remove_repeats(docs: DataFrame, carried: str = "doc_id", key: str = "doc_id"
         .alias("place"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     ).withColumn("bucket", F.pmod(F.xxhash64("place", "text"), F.lit(buckets)).cast("int"))
     slots = total // _SLOT + 1
+    crowd = min(_CROWD, max(1024, total // 100_000))  # in a small corpus, fewer crowd a task
     kind = documents.schema["carried"].dataType.simpleString()
     packed = map_batches(documents.withColumn("n_bytes", F.length("text").cast("bigint")), _packed,
                          f"carried {kind}, place bigint, text binary, bucket int, n_bytes bigint")
     sent = packed.groupBy("bucket").applyInArrow(
-        _sent(length, slots), "slot int, bucket int, keys binary, texts binary, places binary")
+        _sent(length, slots),
+        "slot int, bucket int, keys binary, texts binary, many binary, places binary")
     answers = sent.groupBy("slot").applyInArrow(
-        _compared, "slot int, bucket int, known binary, mixed binary")
+        lambda rows: _compared(rows, crowd),
+        "slot int, bucket int, known binary, mixed binary, crowded binary")
     asked = packed.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
         _texts(length, slots),
         "key bigint, bucket int, row int, start int, stop int, text binary, place bigint")

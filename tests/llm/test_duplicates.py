@@ -8,6 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from labflow.llm.decontamination import contaminated, match_benchmark, remove_contaminated
+from labflow.llm import repeats
 from labflow.llm.repeats import remove_repeats, without_repeats
 from labflow.llm.simhash import close_pairs, keep_one_per_group, simhash_groups
 
@@ -67,7 +68,8 @@ def test_simhash_groups(docs, rows):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages(docs, rows):
+def without_earlier_strings(rows):
+    """What ``remove_repeats`` must give, by looking up every string of 50 bytes."""
     want = []
     place = lambda i: 2 ** 63 if i is None else i
     starts = {}
@@ -83,6 +85,11 @@ def test_repeated_passages(docs, rows):
                 gone[k:k + 50] = True
         want.append((i, len(data), int(gone.sum()), int((gone[:-1] & ~gone[1:]).sum()),
                      bytes(b for b, g in zip(data, gone) if not g)))
+    return want
+
+
+def test_repeated_passages(docs, rows):
+    want = without_earlier_strings(rows)
     got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
            for r in remove_repeats(docs).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
@@ -91,6 +98,32 @@ def test_repeated_passages(docs, rows):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_passage_of_many_documents_is_not_compared_in_one_place(spark, monkeypatch):
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefghij klmno", k=n))
+    passage = noise(150)
+    rows = [(i, noise(90) + passage[i % 3:] + noise(90)) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(repeats, "_BUCKET", 40_000)
+    monkeypatch.setattr(repeats, "_SENT", 8, raising=False)
+    monkeypatch.setattr(repeats, "_CROWD", 150, raising=False)
+    whole, groups = repeats._whole_keys, spark.sparkContext.accumulator(0)
+
+    def counted(function):
+        def count(table):
+            most = max(table.group_by("key").aggregate([("row", "count")])["row_count"].to_pylist())
+            if most > 200:  # a seventh of the documents
+                groups.add(1)
+            return function(table)
+        return whole(count)
+
+    monkeypatch.setattr(repeats, "_whole_keys", counted)
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+           for r in remove_repeats(docs).collect()]
+    assert sorted(got) == sorted(without_earlier_strings(rows))
+    assert groups.value == 0
+
+
 def test_benchmark_matches(spark, docs, rows):
     tests = [(1, rows[3][1]), (2, "zu TAN"), (2, "zu tan"), (None, "mir mir"), (3, None), (4, "!")]
     benchmark = spark.createDataFrame([(i, t, 0) for i, t in tests], "item_id long, text string, n_words int")
