@@ -1,109 +1,164 @@
-"""Language-model scores of whole texts: stupid backoff over character n-grams.
-
-Documents are dealt to buckets, and each bucket's texts explode to their
-distinct n-grams of all orders. Count tables, partitioned by the n-gram's hash,
-sum them over the corpus and are joined to the exploded n-grams; with the joined
-counts every bucket adds up its documents' scores. An occurrence does not vouch
-for itself: every count is taken less one, so an n-gram seen once in the corpus
-backs off to its shorter ending.
+"""Language-model scores of whole texts: stupid backoff over word n-grams.
+
+Documents are dealt to buckets. Each bucket sums up its distinct n-grams of all
+orders and sends their hashes, sorted and packed, to slots by hash. A slot adds up
+the buckets' counts and answers each bucket with the totals alone, in the order
+it was asked; with them every bucket adds up its documents' scores. An occurrence
+does not vouch for itself: every count is taken less one, so an n-gram seen once
+in the corpus backs off to its shorter ending.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from labflow.llm.decontamination import words_of
 from labflow.llm.tables import read_table
 
 _BUCKET = 8 << 20  # text bytes of the documents that one task call holds
-_CHUNK = 1 << 20  # characters worked on at once
-_START = "\x02"  # stands before a text
+_SLOT = 16 << 20  # text bytes whose n-grams are added up in one task call
+_CHUNK = 1 << 18  # words worked on at once
+_START = 2  # stands before a text
+
+
+class _WordCodes(dict):
+    """A number for each word, the same in every task."""
+
+    def __missing__(self, word: bytes) -> int:
+        code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
+        return code
 
 
 def _chunks(texts: list[str | None], order: int):
-    """Several texts at a time: their characters one after the other, with 2
+    """Several texts at a time: their words' codes one after the other, with 2
     (order - 1) start marks before each, and where each begins."""
     at = 0
     while at < len(texts):
-        parts, starts, size = [], [], 0
+        parts, starts, size, code = [], [], 0, _WordCodes()
         while at < len(texts) and (not parts or size < _CHUNK):
-            part = _START * (2 * order - 2) + " ".join((texts[at] or "").lower().split())
+            words = words_of((texts[at] or "").lower().encode())
             starts.append(size)
-            parts.append(part)
-            size += len(part)
+            parts += [np.full(2 * order - 2, _START, np.uint64),
+                      np.fromiter(map(code.__getitem__, words), np.uint64, len(words))]
+            size += len(words) + 2 * order - 2
             at += 1
-        yield np.frombuffer("".join(parts).encode("utf-32-le", "replace"), "<u4"), np.array(starts)
+        yield np.concatenate(parts), np.array(starts)
 
 
-def _codes(chars: np.ndarray) -> np.ndarray:
-    """One number for each row of characters; rows of other widths differ too."""
-    code = np.full(len(chars), chars.shape[1] + 1, np.uint64)
-    for column in chars.T:
+def _codes(words: np.ndarray) -> np.ndarray:
+    """One number for each row of words; rows of other widths differ too."""
+    code = np.full(len(words), words.shape[1] + 1, np.uint64)
+    for column in words.T:
         code = (code ^ column) * np.uint64(0x9E3779B97F4A7C15)
         code ^= code >> np.uint64(31)
     return code
 
 
-def _distinct(chars: np.ndarray, starts: np.ndarray, order: int):
-    """The distinct n-grams of a chunk [n-gram, character], how often each
-    occurs, and the n-gram (or -1) that ends at every place."""
-    view = np.lib.stride_tricks.sliding_window_view(chars, order)
+def _distinct(words: np.ndarray, starts: np.ndarray, order: int):
+    """The distinct n-grams of a chunk [n-gram, word], how often each occurs,
+    and the n-gram (or -1) that ends at every place."""
+    view = np.lib.stride_tricks.sliding_window_view(words, order)
     within = np.ones(len(view), bool)  # n-grams that begin in one text and end in the next
     crossing = (starts[1:, None] - np.arange(1, order)).ravel()
     within[crossing] = False
     _, first, number, many = np.unique(_codes(view[within]), return_index=True,
                                        return_inverse=True, return_counts=True)
-    ends = np.full(len(chars), -1)
+    ends = np.full(len(words), -1)
     ends[np.flatnonzero(within) + order - 1] = number
     return view[within][first], many, ends
 
 
-def _exploded(order: int):
-    def explode(documents: pa.Table) -> pa.Table:
-        codes, counts = [], []
-        for chars, starts in _chunks(documents.column("text").to_pylist(), order):
-            grams, many, _ = _distinct(chars, starts, order)
-            for size in range(order + 1):  # shorter n-grams are endings of the longest
-                codes.append(_codes(grams[:, order - size:]))
-                counts.append(many)
-                if len(codes) > 24:
-                    codes, counts = _summed(codes, counts)
-        codes, counts = _summed(codes, counts)
-        # Bucket and count in one number: both sides of the later join then read
-        # the same columns, so texts are exploded and n-grams shuffled only once.
-        bucket = documents.column("bucket")[0].as_py() << 32
-        return pa.table({"gram": pa.array(codes[0].view(np.int64)),
-                         "bucket_and_n": pa.array(bucket + counts[0])})
-    return explode
-
-
 def _summed(codes: list[np.ndarray], counts: list[np.ndarray]):
     distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return [distinct], [np.bincount(place, np.concatenate(counts)).astype(np.int64)]
+    return [distinct], [np.bincount(place, np.concatenate(counts)).astype(np.uint64)]
+
+
+def _counted(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' distinct n-grams of all orders, sorted, and their counts."""
+    codes, counts = [], []
+    for words, starts in _chunks(texts, order):
+        grams, many, _ = _distinct(words, starts, order)
+        for size in range(order + 1):  # shorter n-grams are endings of the longest
+            codes.append(_codes(grams[:, order - size:]))
+            counts.append(many)
+        if len(codes) > 24:
+            codes, counts = _summed(codes, counts)
+    codes, counts = _summed(codes, counts)
+    return codes[0], counts[0]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes, compressed: all first bytes, then all second ones, ..."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(),
+                       "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()
+
+
+def _sent(order: int, slots: int):
+    """One row for each slot, with the n-grams that a bucket has for it."""
+    def send(documents: pa.Table) -> pa.Table:
+        codes, counts = _counted(documents.column("text").to_pylist(), order)
+        slot = (codes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)
+        own, begins = np.unique(slot, return_index=True)
+        spans = list(zip(begins, np.append(begins[1:], len(codes))))
+        steps = [np.diff(codes[a:b], prepend=np.uint64(0)) for a, b in spans]
+        return pa.table({
+            "slot": pa.array(own.astype(np.int32)),
+            "bucket": pa.array([documents.column("bucket")[0].as_py()] * len(spans), pa.int32()),
+            "size": pa.array([b - a for a, b in spans], pa.int32()),
+            "grams": pa.array([_packed(s) for s in steps], pa.binary()),
+            "counts": pa.array([_packed(counts[a:b]) for a, b in spans], pa.binary())})
+    return send
+
+
+def _totals(rows: pa.Table) -> pa.Table:
+    """The counts of a slot's n-grams in all buckets, for each bucket that asked."""
+    sizes = rows.column("size").to_pylist()
+    grams, counts = ([_unpacked(x, n) for x, n in zip(rows.column(name).to_pylist(), sizes)]
+                     for name in ("grams", "counts"))
+    _, place = np.unique(np.concatenate([np.cumsum(g) for g in grams]), return_inverse=True)
+    totals = np.bincount(place, np.concatenate(counts)).astype(np.uint64)[place]
+    return pa.table({
+        "slot": rows.column("slot"), "bucket": rows.column("bucket"), "size": rows.column("size"),
+        "totals": pa.array([_packed(t) for t in np.split(totals, np.cumsum(sizes)[:-1])],
+                           pa.binary())})
 
 
 def _scored(order: int, backoff: float):
-    def score(documents: pa.Table, counts: pa.Table) -> pa.Table:
-        known = counts.column("gram").to_numpy().view(np.uint64)
-        by_code = np.argsort(known)
-        known, total = known[by_code], counts.column("total").to_numpy()[by_code]
+    def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = documents.column("text").to_pylist()
+        known, _ = _counted(texts, order)
+        answers = answers.sort_by("slot")  # slots follow the order of the n-grams' codes
+        total = np.concatenate([_unpacked(x, n) for x, n in zip(
+            answers.column("totals").to_pylist(), answers.column("size").to_pylist())]
+        ).astype(np.int64)
 
         def others(grams):  # occurrences besides the one that is scored
-            return total[np.searchsorted(known, _codes(grams))] - 1
+            codes, place = np.unique(_codes(grams), return_inverse=True)  # sorted: found faster
+            return (total[np.searchsorted(known, codes)] - 1)[place]
 
         sums, sizes = [], []
-        for chars, starts in _chunks(documents.column("text").to_pylist(), order):
-            grams, _, ends = _distinct(chars, starts, order)
+        for words, starts in _chunks(texts, order):
+            grams, _, ends = _distinct(words, starts, order)
             value = np.full(len(grams), np.nan)
             for size in range(order, 0, -1):
-                seen, context = others(grams[:, order - size:]), others(grams[:, order - size:-1])
-                use = np.isnan(value) & (seen > 0)
-                value[use] = np.log(seen[use] / context[use]) + (order - size) * np.log(backoff)
-            new = np.isnan(value)  # the only occurrence of its last character
-            value[new] = order * np.log(backoff) - np.log(np.maximum(1, others(grams[new][:, :0])))
+                left = np.flatnonzero(np.isnan(value))
+                seen = others(grams[left, order - size:])
+                use, seen = left[seen > 0], seen[seen > 0]
+                context = others(grams[use, order - size:-1])
+                value[use] = np.log(seen / context) + (order - size) * np.log(backoff)
+            new = np.isnan(value)  # the only occurrence of its last word
+            value[new] = order * np.log(backoff) - np.log(np.maximum(1, others(grams[:1, :0])))
             running = np.concatenate([[0], np.cumsum(np.where(ends < 0, 0, value[ends]))])
-            stops = np.append(starts[1:], len(chars))
+            stops = np.append(starts[1:], len(words))
             sums.append(running[stops] - running[starts + 2 * order - 2])
             sizes.append(stops - starts - 2 * order + 2)
         sums, sizes = np.concatenate(sums), np.concatenate(sizes)
@@ -112,26 +167,25 @@ def _scored(order: int, backoff: float):
     return score
 
 
-def score_fluency(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 5,
+def score_fluency(docs: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3,
                   backoff: float = 0.4) -> DataFrame:
-    """``key``, ``n_scored`` (characters, white space runs counting as one),
-    ``log_score`` (natural logarithm, summed) and ``mean_score`` of every row.
+    """``key``, ``n_scored`` (words: runs of letters, digits and non-ASCII
+    characters), ``log_score`` (natural logarithm, summed) and ``mean_score`` of every row.
 
-    Texts are lower-cased. Null and empty texts have no characters, log score 0
+    Texts are lower-cased. Texts without words, null ones included, have log score 0
     and a null mean. Null and repeated keys keep a row each; other columns are
     not read; an empty table gives an empty result.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn(
         "bucket", F.pmod(F.xxhash64("key", "text"), F.lit(size // _BUCKET + 1)).cast("int"))
-    exploded = rows.groupBy("bucket").applyInArrow(
-        _exploded(order), "gram bigint, bucket_and_n bigint").repartition("gram")
-    n = F.col("bucket_and_n").bitwiseAND(F.lit((1 << 32) - 1))
-    totals = exploded.groupBy("gram").agg(F.sum(n).alias("total"))
-    joined = exploded.join(totals, "gram").select(
-        F.shiftright("bucket_and_n", 32).cast("int").alias("bucket"), "gram", "total")
+    sent = rows.groupBy("bucket").applyInArrow(
+        _sent(order, size // _SLOT + 1),
+        "slot int, bucket int, size int, grams binary, counts binary")
+    answers = sent.groupBy("slot").applyInArrow(
+        _totals, "slot int, bucket int, size int, totals binary")
     kind = rows.schema["key"].dataType.simpleString()
-    scored = rows.groupBy("bucket").cogroup(joined.groupBy("bucket")).applyInArrow(
+    scored = rows.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
         _scored(order, backoff), f"key {kind}, n_scored bigint, log_score double")
     return scored.select(
         F.col("key").alias(key), "n_scored", "log_score",

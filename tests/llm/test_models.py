@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from labflow.llm import fluency
 from labflow.llm.fluency import score_fluency
 from labflow.llm.language import PieceModel, identify_language, learn_languages, vocabulary_pieces
 from labflow.llm.nearest import KdTree, top_k
@@ -89,21 +91,41 @@ def test_languages(spark):
 
 
 def test_fluency_equals_plain_backoff(spark):
-    texts = ["abab ba", "Ab  ba c", None, "", "zz", "abab ba"]
+    texts = ["abab ba", "Ab  ba c", None, "", "zz", "abab ba", "ab ba, c ab ba c d", "c ab BA c!", "?"]
     order, alpha = 3, 0.4
-    marked = ["\x02" * 4 + " ".join((t or "").lower().split()) for t in texts]
-    counts = Counter(t[i + 1 - k:i + 1] for t in marked for i in range(2, len(t)) for k in range(4))
+    words = [re.findall(r"\w+", (t or "").lower()) for t in texts]
+    marked = [["\x02"] * 4 + w for w in words]
+    counts = Counter(tuple(t[i + 1 - k:i + 1]) for t in marked for i in range(2, len(t)) for k in range(4))
     want = []
     for text in marked:
         score = 0.0
         for i in range(4, len(text)):
-            grams = [text[i + 1 - k:i + 1] for k in range(order, 0, -1)]
+            grams = [tuple(text[i + 1 - k:i + 1]) for k in range(order, 0, -1)]
             best = next((n for n, g in enumerate(grams) if counts[g] > 1), order)
             score += best * math.log(alpha) + (
                 math.log((counts[grams[best]] - 1) / (counts[grams[best][:-1]] - 1))
-                if best < order else -math.log(counts[""] - 1))
+                if best < order else -math.log(counts[()] - 1))
         want.append(score)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.log_score for r in score_fluency(docs, order=order).collect()}
-    assert np.allclose([got[i] for i in range(len(texts))], want)
+    got = {r.doc_id: r for r in score_fluency(docs, order=order).collect()}
+    assert np.allclose([got[i].log_score for i in range(len(texts))], want)
+    assert [got[i].n_scored for i in range(len(texts))] == [len(w) for w in words]
     assert score_fluency(docs.limit(0)).count() == 0
+
+
+def test_fluency_tells_prose_from_shuffled_words(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "_BUCKET", 2000)  # n-grams of many buckets and slots meet
+    monkeypatch.setattr(fluency, "_SLOT", 3000)
+    rng = random.Random(6)
+    follows = {w: rng.sample(range(60), 3) for w in range(60)}
+    rows = []
+    for i in range(200):
+        words = [rng.randrange(60)]
+        while len(words) < 40:
+            words.append(rng.choice(follows[words[-1]]))
+        if i % 10 == 0:
+            rng.shuffle(words)
+        rows.append((i, " ".join(f"word{w}" for w in words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.mean_score for r in score_fluency(docs).collect()}
+    assert max(got[i] for i in got if i % 10 == 0) < min(got[i] for i in got if i % 10)
