@@ -179,23 +179,24 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, key: str = "doc_id",
-                   text: str = "text", neighbours: int = 15) -> DataFrame:
+                   text: str = "text", neighbours: int = 15, own: str | None = None) -> DataFrame:
     """``key``, ``score`` (0 to 1) and ``evidence`` (the nearest examples with
     their cosine and label) of every row of ``docs``.
 
     A text that shares no telling term with any example, an empty or a null one
     included, gets the rate of label 1 among such examples. A document never
-    votes for itself. Null and repeated keys keep a row each; other columns are
+    votes for itself: ``own`` names the column with its id, if ``key`` is another. Null and repeated keys keep a row each; other columns are
     not read; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(own or key).alias("own"),
+                       F.col(text).cast("binary").alias("text"))
 
     def score(batches):
         for batch in even_batches(batches, "text"):
             scores, evidence = [], []
-            for own, content in zip(batch.column("key").to_pylist(),
+            for doc, content in zip(batch.column("own").to_pylist(),
                                     batch.column("text").to_pylist()):
-                value, near = index.score(content, own, neighbours)
+                value, near = index.score(content, doc, neighbours)
                 scores.append(value)
                 evidence.append([{"example": index.ids[i], "cosine": c,
                                   "label": int(index.labels[i])} for c, i in near[:3]])
@@ -226,5 +227,6 @@ def toxic_documents(spark: SparkSession, folder: str, threshold: float = 0.7) ->
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``docs`` without the rows that score ``threshold`` or more."""
     index = learn_examples(docs, labels.where(~_held_out()))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_toxicity(rows, index, "row").where(F.col("score") < threshold).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
+    scored = score_toxicity(rows, index, "row", own="doc_id")
+    return scored.where(F.col("score") < threshold).select("row.*")

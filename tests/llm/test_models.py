@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from labflow.llm import fluency
+from labflow.llm import fluency, toxicity
 from labflow.llm.fluency import score_fluency
 from labflow.llm.language import PieceModel, identify_language, learn_languages, vocabulary_pieces
 from labflow.llm.nearest import KdTree, top_k
@@ -57,6 +57,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert score_toxicity(table, empty).where("score >= 0.7").count() == 0
 
 
+def test_own_label_does_not_decide_removal(spark):
+    text = "vile grubworm in a plain sentence"  # made up for the test
+    rows = [(i, text if i % 4 == 0 else "a plain sentence", int(i % 4 == 0 and i % 3 > 0))
+            for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.drop("toxic"), table.drop("text")
+    index = learn_examples(docs, labels.where(~toxicity._held_out()))
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, index, neighbours=15).collect()}
+    levels = sorted({round(s, 9) for s in scores.values()})
+    assert len(levels) > 2  # documents with the same text differ by their own vote alone
+    level = (levels[-1] + levels[-2]) / 2
+    kept = {r.doc_id for r in remove_toxic(docs, labels, level).collect()}
+    assert kept == {i for i, s in scores.items() if s < level}
+
+
 def test_all_segmentations_are_summed():
     pieces = ["a", "ab", "b", "▁", "▁a"]
     rates = np.array([[.3, .2], [.2, .2], [.1, .3], [.2, .1], [.2, .2]])
