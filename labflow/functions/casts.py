@@ -12,7 +12,7 @@ def blank_to_null(col: Column, source: T.DataType) -> Column:
     if isinstance(source, (T.FloatType, T.DoubleType)):
         return F.when(~F.isnan(col), col)
     if isinstance(source, T.StringType):
-        return F.when(F.trim(col) != "", col)
+        return F.when(col.rlike(r"[^\s\p{Z}\x{85}]"), col)
     return col
 
 

@@ -56,17 +56,14 @@ def load_sources(spark: SparkSession, folder: str, quotes: bool = True) -> Sourc
 DATABASE_TABLES = {"project": "projects", "sample": "samples", "library": "premadelibs2"}
 
 
-def load_tables(spark: SparkSession, jdbc_url: str, quotes_path: str, registry_path: str,
-                partitions: int = 1, id_column: str = "id",
-                properties: dict[str, str] | None = None,
-                tables: dict[str, str] | None = None) -> SourceTables:
-    """Read all five sources from where the laboratory keeps them.
-
-    The three database tables are scanned over JDBC in ``partitions`` parallel
-    id ranges each; the quote workbooks (a folder or file of .xlsx) are decoded
-    on the executors; the registry is tab-separated text. Database columns are chosen
-    by name, in any order and beside others; those of the workbooks bind by
-    position. Nothing is read until a query runs.
+def load_database(spark: SparkSession, jdbc_url: str, partitions: int = 1,
+                  id_column: str = "id", properties: dict[str, str] | None = None,
+                  tables: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The three database tables by kind, typed by their fixed schemas.
+
+    Each is scanned over JDBC in ``partitions`` parallel id ranges. Columns are
+    chosen by name, in any order and beside others; a missing one fails at once,
+    by its name. ``tables`` names the tables if they differ from ``DATABASE_TABLES``.
     """
     names = {**DATABASE_TABLES, **(tables or {})}
     # Database timestamps are wall-clock times: read them without a time zone.
@@ -77,10 +74,26 @@ def load_tables(spark: SparkSession, jdbc_url: str, quotes_path: str, registry_p
                           id_column=id_column, properties=properties)
         return select_by_name(table, columns, names[kind])
 
+    return {
+        "project": read_projects(scan("project", schemas.PROJECT_COLUMNS)),
+        "sample": read_samples(scan("sample", schemas.SAMPLE_COLUMNS)),
+        "library": read_libraries(scan("library", schemas.LIBRARY_COLUMNS)),
+    }
+
+
+def load_tables(spark: SparkSession, jdbc_url: str, quotes_path: str, registry_path: str,
+                partitions: int = 1, id_column: str = "id",
+                properties: dict[str, str] | None = None,
+                tables: dict[str, str] | None = None) -> SourceTables:
+    """Read all five sources from where the laboratory keeps them.
+
+    Database tables are read as ``load_database`` does; the quote workbooks (a
+    folder or file of .xlsx) are decoded on the executors, their columns bound by
+    position; the registry is tab-separated text. Nothing but the boundaries of
+    the id ranges is read until a query runs.
+    """
     return SourceTables(
-        project=read_projects(scan("project", schemas.PROJECT_COLUMNS)),
-        sample=read_samples(scan("sample", schemas.SAMPLE_COLUMNS)),
-        library=read_libraries(scan("library", schemas.LIBRARY_COLUMNS)),
+        **load_database(spark, jdbc_url, partitions, id_column, properties, tables),
         quotes=read_quote_workbooks(spark, quotes_path),
         registry=read_registry_text(spark, registry_path),
     )

@@ -2,8 +2,10 @@
 
 import datetime
 
+import numpy as np
 from pyspark.sql import functions as F, types as T
 
+from labflow.functions.csvtext import plain_decimal
 from labflow.functions.dates import parse_created_date
 from labflow.operators.audits import sample_counts_by_quote
 from labflow.sources.conform import conform
@@ -20,10 +22,24 @@ def test_whole_numbers_keep_all_digits():
 def test_blank_cells_become_null(spark):
     schema = T.StructType([T.StructField("text", T.StringType()),
                            T.StructField("lanes", T.FloatType())])
-    rows = spark.createDataFrame([(float("nan"), ""), (2.5, " "), (1.5, "0.25")],
+    rows = spark.createDataFrame([(float("nan"), ""), (2.5, " "), (1.5, "0.25"), (0.5, "\t\u00a0\n")],
                                  "a double, b string")
     got = [tuple(r) for r in conform(rows, schema, "sheet").collect()]
-    assert got == [(None, None), ("2.5", None), ("1.5", 0.25)]
+    assert got == [(None, None), ("2.5", None), ("1.5", 0.25), ("0.5", None)]
+
+
+def test_floats_as_plain_decimals(spark):
+    values = [2.0, 0.25, 1e7, 1.5e-5, 0.1, 16777216.0, 3.4028235e38, 1.4e-45, 1e10, -0.5, 0.0,
+              123456.79, 0.002, 8.5]
+    values += np.random.default_rng(2).integers(1, 2 ** 31 - 2 ** 24, 500, np.int32).view(
+        np.float32).tolist()
+    rows = spark.createDataFrame([(v,) for v in values], "x float")
+    got = [r[0] for r in rows.select(plain_decimal(F.col("x"))).collect()]
+    expected = [np.format_float_positional(np.float32(v), trim="0") for v in values]
+    assert got[:14] == expected[:14]
+    # Elsewhere two decimals may be equally near; either gives the number back.
+    assert list(map(len, got)) == list(map(len, expected))
+    assert np.array_equal(np.float32(got), np.float32(values))
 
 
 def test_nine_fractional_digits(spark):

@@ -14,6 +14,7 @@ from labflow.operators.core import to_core
 from labflow.sources.conform import (
     SchemaMismatch, clean_column_names, read_libraries, read_quotes,
 )
+from labflow.operators.profile import column_profile
 from labflow.sources.jdbc import jdbc_scan
 from labflow.sources.registry import read_registry_text
 from labflow.sources.tables import load_sources, register_views
@@ -210,6 +211,31 @@ def test_jdbc_scan_is_the_same_with_any_number_of_reads(spark):
     assert odd.where(F.col("id") == 7).first()[1] == "7%"
 
 
+def test_id_ranges_hold_equally_many_rows(spark):
+    # Made-up ids: a dense block, a huge gap, and another block.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    df = spark.range(100).union(spark.range(10 ** 12, 10 ** 12 + 100)).select(
+        F.col("id").alias("Row ID")).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    df.write.format("jdbc").option("url", url).option("dbtable", "gaps") \
+        .option("driver", DERBY).mode("overwrite").save()
+    scan = jdbc_scan(spark, url, "gaps", partitions=4, id_column="row id",
+                     properties={"driver": DERBY})
+    sizes = [len(part) for part in scan.rdd.glom().collect()]
+    assert sum(sizes) == 201 and max(sizes) <= 51 and len(sizes) == 4
+    assert sorted(map(repr, scan.collect())) == sorted(map(repr, df.collect()))
+    few = jdbc_scan(spark, url, "(SELECT * FROM gaps WHERE \"Row ID\" < 2) t", partitions=8,
+                    id_column="Row ID", properties={"driver": DERBY})
+    assert sorted(r[0] for r in few.collect()) == [0, 1]
+
+
+def test_column_profile(spark):
+    rows = spark.createDataFrame([(1, "é😀", None), (2, "", None), (None, None, None)],
+                                 "`a b` int, text string, gone date")
+    assert [tuple(r) for r in column_profile(rows, "t").collect()] == [
+        ("t", "a b", 2, 2), ("t", "text", 2, 2), ("t", "gone", 0, 0)]
+    assert column_profile(rows.where("1 = 0"), "t").first()[2:] == (0, 0)
+
+
 def test_clean_column_names_renames_database_headers(spark):
     names = schemas.LIBRARY_DATABASE_COLUMNS
     df = spark.createDataFrame([tuple(range(len(names)))],
