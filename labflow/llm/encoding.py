@@ -158,19 +158,24 @@ class BatchEncoder:
             first, place = np.unique(numbers[heads], return_inverse=True)
             numbers[heads] = len(chunks) + place
             chunks = [" " + c for c in chunks] + [chunks[i] for i in first]
-        if self.spaced:
-            cut = [(c,) if c[1:].isalpha() else self._pieces(c) for c in chunks]
-        else:
-            cut = [(c,) if c.isalpha() else self._pieces(c) for c in chunks]
-        flat = [p for pieces in cut for p in pieces]
         get = self.number.get
-        found = np.array([get(p, -1) for p in flat], np.int64)
-        if (missing := np.flatnonzero(found < 0)).size:
+        whole = np.array([get(c, -1) for c in chunks], np.int64)
+        new = whole < 0  # only chunks that are no known piece themselves are cut
+        start = 1 if self.spaced else 0
+        cut = [(c,) if c[start:].isalpha() else self._pieces(c)
+               for c in (chunks[i] for i in np.flatnonzero(new))]
+        flat = [p for pieces in cut for p in pieces]
+        parts = np.array([get(p, -1) for p in flat], np.int64)
+        if (missing := np.flatnonzero(parts < 0)).size:
             self._learn(list(dict.fromkeys(flat[i] for i in missing)))
-            found[missing] = [self.number[flat[i]] for i in missing]
+            parts[missing] = [self.number[flat[i]] for i in missing]
+        many = np.ones(len(chunks), np.int64)
+        many[new] = np.fromiter(map(len, cut), np.int64, len(cut))
+        cut_up = np.repeat(new, many)
+        found = np.empty(len(cut_up), np.int64)
+        found[~cut_up], found[cut_up] = whole[~new], parts
         sizes = self.ends[found + 1] - self.ends[found]
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))])
-        ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(many)])]
         return found, sizes, ends, numbers, offsets
 
     def counts(self, texts: pa.Array) -> np.ndarray:

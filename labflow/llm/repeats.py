@@ -361,7 +361,13 @@ def _answers(length: int):
     return _whole_keys(answer)
 
 
-def _cut(documents: pa.Table, spans: pa.Table) -> pa.Table:
+def _whole_characters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of every UTF-8 character that loses one."""
+    first = (text & 0xC0) != 0x80
+    return np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
+
+
+def _cut(characters: bool, documents: pa.Table, spans: pa.Table) -> pa.Table:
     """The documents of one bucket without the spans."""
     documents, texts = _unpacked(documents)
     row, start, stop = (spans.column(c).to_numpy() for c in ("row", "start", "stop"))
@@ -379,7 +385,10 @@ def _cut(documents: pa.Table, spans: pa.Table) -> pa.Table:
         np.add.at(depth, start[own], 1)
         np.add.at(depth, stop[own], -1)
         gone = np.cumsum(depth)[:-1] > 0
-        kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+        data = np.frombuffer(text, np.uint8)
+        if characters:
+            gone = _whole_characters(data, gone)
+        kept.append(data[~gone].tobytes())
         removed.append(int(gone.sum()))
         many.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
     return pa.table({
@@ -389,11 +398,12 @@ def _cut(documents: pa.Table, spans: pa.Table) -> pa.Table:
 
 
 def remove_repeats(docs: DataFrame, carried: str = "doc_id", key: str = "doc_id",
-                   text: str = "text", length: int = 50) -> DataFrame:
+                   text: str = "text", length: int = 50, characters: bool = False) -> DataFrame:
     """Cut from every text the bytes that an earlier document already has.
 
     Returns column ``carried``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans``
-    (maximal removed runs) and ``kept`` (the remaining bytes). Strings are judged
+    (maximal removed runs) and ``kept`` (the remaining bytes). With ``characters``,
+    a character that loses some of its bytes goes whole. Strings are judged
     on the input, not on what is left. Null texts count as empty; rows with a
     null key come after all others, and rows with the same key do not count as
     earlier than each other; an empty table gives an empty result.
@@ -423,18 +433,22 @@ def remove_repeats(docs: DataFrame, carried: str = "doc_id", key: str = "doc_id"
     spans = map_batches(asked.repartition("key").sortWithinPartitions("key"), _answers(length),
                         "bucket int, row int, start int, stop int")
     return packed.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(
-        _cut, f"carried {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+        lambda left, right: _cut(characters, left, right), f"carried {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     ).withColumnRenamed("carried", carried)
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with their texts cut by ``remove_repeats``; characters that lost
     some of their bytes go whole. Documents that lost all of their text go."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    cut = remove_repeats(rows, "row", length=length).where("n_removed = 0 or length(kept) > 0")
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    return cut.select(*[(text if c == "text" else F.col(f"row.{c}")).alias(c)
+    # The text travels once, as what is cut; only whether it was null goes beside it.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    others = [F.col(f"`{c}`").alias(name) for c, name in names.items()]
+    rows = docs.select(F.struct(F.struct(*others).alias("row"), F.isnull("text").alias("null"))
+                       .alias("carried"), "doc_id", "text")
+    cut = remove_repeats(rows, "carried", length=length, characters=True).where(
+        "n_removed = 0 or length(kept) > 0")
+    text = F.when(~F.col("carried.null"), F.col("kept").cast("string"))
+    return cut.select(*[(F.col(f"carried.row.{names[c]}") if c in names else text).alias(c)
                         for c in docs.columns])
 
 

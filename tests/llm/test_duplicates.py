@@ -148,3 +148,17 @@ def test_benchmark_matches(spark, docs, rows):
     assert kept.columns == docs.columns and kept.count() == found.where(~contaminated()).count()
     assert match_benchmark(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert match_benchmark(docs.limit(0), benchmark).count() == 0
+
+
+def test_cuts_leave_whole_characters(spark):
+    """Texts made up so that a repeated passage starts and ends inside characters."""
+    shared = "x" * 60
+    texts = [(1, "乭" + shared + "図"), (2, "幭" + shared + "围 rest �"),
+             (3, "other"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in texts],
+                                 "doc_id long, text string, `a b` int")
+    got = without_repeats(docs, length=50)
+    assert got.columns == docs.columns
+    # 乭 and 幭 end alike, 図 and 围 start alike; what is cut in part goes whole.
+    assert sorted(map(tuple, got.collect())) == [
+        (1, texts[0][1], 7), (2, " rest �", 7), (3, "other", 7), (4, None, 7), (5, "", 7)]
