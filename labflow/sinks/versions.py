@@ -26,6 +26,19 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return marks[-1].rsplit("/", 1)[0] if marks else None
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder that the next version below ``root`` is to be written to."""
+    taken = _found(spark, root, "version-*")
+    number = int(taken[-1].rsplit("-", 1)[1]) + 1 if taken else 1
+    return f"{root.rstrip('/')}/version-{number:08d}"
+
+
+def finish_version(spark: SparkSession, version: str) -> None:
+    """Let readers see a version that holds several data sets, once all are written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{version}/{_MARK}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False).close()
+
+
 def write_version(spark: SparkSession, root: str, writer: DataFrameWriter,
                   file_format: str) -> str:
     """Write a new version below ``root`` and return its folder.
@@ -33,8 +46,6 @@ def write_version(spark: SparkSession, root: str, writer: DataFrameWriter,
     Two runs that start at once ask for the same number; the second fails
     without touching the first one's files.
     """
-    taken = _found(spark, root, "version-*")
-    number = int(taken[-1].rsplit("-", 1)[1]) + 1 if taken else 1
-    path = f"{root.rstrip('/')}/version-{number:08d}"
+    path = next_version(spark, root)
     writer.option(_ALWAYS_MARK, "true").format(file_format).mode("errorifexists").save(path)
     return path
