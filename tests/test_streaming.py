@@ -78,5 +78,7 @@ def test_export_stream_ends_with_the_batch_files(spark, folder, core, tmp_path,
     streamed = {n: open(os.path.join(out, n), "rb").read() for n in os.listdir(out)}
     batch = {n: open(os.path.join(batch_out, n), "rb").read() for n in os.listdir(batch_out)}
     assert streamed == batch
-    assert sorted(map(tuple, exported_files(spark, core, state, kind).collect())) == \
-        sorted(map(tuple, stats.collect()))
+    listed = sorted(map(tuple, exported_files(spark, out, state, kind).collect()))
+    assert listed == sorted(map(tuple, stats.collect()))
+    os.remove(os.path.join(out, listed[0][0]))  # the report follows the folder
+    assert sorted(map(tuple, exported_files(spark, out, state, kind).collect())) == listed[1:]
