@@ -11,6 +11,7 @@ in the corpus backs off to its shorter ending.
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,74 +22,62 @@ from labflow.llm.tables import read_table
 
 _BUCKET = 8 << 20  # text bytes of the documents that one task call holds
 _SLOT = 16 << 20  # text bytes whose n-grams are added up in one task call
-_CHUNK = 1 << 18  # words worked on at once
-_START = 2  # stands before a text
-
-
-class _WordCodes(dict):
-    """A number for each word, the same in every task."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return code
-
-
-def _chunks(texts: list[str | None], order: int):
-    """Several texts at a time: their words' codes one after the other, with 2
-    (order - 1) start marks before each, and where each begins."""
-    at = 0
-    while at < len(texts):
-        parts, starts, size, code = [], [], 0, _WordCodes()
-        while at < len(texts) and (not parts or size < _CHUNK):
-            words = words_of((texts[at] or "").lower().encode())
-            starts.append(size)
-            parts += [np.full(2 * order - 2, _START, np.uint64),
-                      np.fromiter(map(code.__getitem__, words), np.uint64, len(words))]
-            size += len(words) + 2 * order - 2
-            at += 1
-        yield np.concatenate(parts), np.array(starts)
-
-
-def _codes(words: np.ndarray) -> np.ndarray:
-    """One number for each row of words; rows of other widths differ too."""
-    code = np.full(len(words), words.shape[1] + 1, np.uint64)
-    for column in words.T:
-        code = (code ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        code ^= code >> np.uint64(31)
-    return code
-
-
-def _distinct(words: np.ndarray, starts: np.ndarray, order: int):
-    """The distinct n-grams of a chunk [n-gram, word], how often each occurs,
-    and the n-gram (or -1) that ends at every place."""
-    view = np.lib.stride_tricks.sliding_window_view(words, order)
-    within = np.ones(len(view), bool)  # n-grams that begin in one text and end in the next
-    crossing = (starts[1:, None] - np.arange(1, order)).ravel()
-    within[crossing] = False
-    _, first, number, many = np.unique(_codes(view[within]), return_index=True,
-                                       return_inverse=True, return_counts=True)
-    ends = np.full(len(words), -1)
-    ends[np.flatnonzero(within) + order - 1] = number
-    return view[within][first], many, ends
-
-
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]):
-    distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
-    return [distinct], [np.bincount(place, np.concatenate(counts)).astype(np.uint64)]
-
-
-def _counted(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' distinct n-grams of all orders, sorted, and their counts."""
-    codes, counts = [], []
-    for words, starts in _chunks(texts, order):
-        grams, many, _ = _distinct(words, starts, order)
-        for size in range(order + 1):  # shorter n-grams are endings of the longest
-            codes.append(_codes(grams[:, order - size:]))
+_START = np.uint64(2)  # stands before a text
+
+
+def _longer(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Codes of the n-grams that these n-grams and their next words make."""
+    codes = (codes ^ words) * np.uint64(0x9E3779B97F4A7C15)
+    return codes ^ codes >> np.uint64(31)
+
+
+class _Grams:
+    """The n-grams of some texts: at every place, the one that ends there.
+
+    Texts follow each other, each with 2 (order - 1) start marks before it, so
+    every word has a full context. ``ends[n]`` numbers the n-grams by place;
+    ``codes`` (the same in every task, sorted) and ``counts`` cover all orders.
+    """
+
+    def __init__(self, texts: list[str | None], order: int):
+        words = [words_of((t or "").lower().encode()) for t in texts]
+        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        marks = 2 * (order - 1)
+        self.first = np.cumsum(self.sizes + marks) - self.sizes  # each text's first word
+        coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+        word = np.array([int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
+                         for w in coded.dictionary.to_pylist()] + [_START], np.uint64)
+        self.words = np.repeat(self.first - np.cumsum(self.sizes) + self.sizes, self.sizes)
+        self.words += np.arange(len(self.words))  # places of all words
+        own = np.full(self.sizes.sum() + marks * len(texts), len(word) - 1)
+        own[self.words] = coded.indices.to_numpy(zero_copy_only=False)
+
+        counted = np.ones(len(own), bool)  # places whose context lies in one text
+        counted[(self.first[:, None] - marks + np.arange(order - 1)).ravel()] = False
+        places = np.flatnonzero(counted)
+        self.ends, codes = [np.zeros(len(own), np.int64)], [np.ones(1, np.uint64)]
+        counts = [np.array([len(places)])]
+        for _ in range(order):
+            before = self.ends[-1][places - 1]
+            pairs, first, number, many = np.unique(
+                before * len(word) + own[places], return_index=True, return_inverse=True,
+                return_counts=True)
+            ends = np.full(len(own), number[0] if len(number) else 0)  # start marks alone
+            ends[places] = number
+            self.ends.append(ends)
+            codes.append(_longer(codes[-1][before[first]], word[own[places[first]]]))
             counts.append(many)
-        if len(codes) > 24:
-            codes, counts = _summed(codes, counts)
-    codes, counts = _summed(codes, counts)
-    return codes[0], counts[0]
+        self._many = [len(c) for c in codes]
+        codes = np.concatenate(codes)
+        self._order = np.argsort(codes)
+        self.codes = codes[self._order]
+        self.counts = np.concatenate(counts)[self._order].astype(np.uint64)
+
+    def by_order(self, values: np.ndarray) -> list[np.ndarray]:
+        """Values given in the order of ``codes``, as ``ends`` numbers the n-grams."""
+        own = np.empty_like(values)
+        own[self._order] = values
+        return np.split(own, np.cumsum(self._many)[:-1])
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -105,7 +94,8 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
 def _sent(order: int, slots: int):
     """One row for each slot, with the n-grams that a bucket has for it."""
     def send(documents: pa.Table) -> pa.Table:
-        codes, counts = _counted(documents.column("text").to_pylist(), order)
+        grams = _Grams(documents.column("text").to_pylist(), order)
+        codes, counts = grams.codes, grams.counts
         slot = (codes >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)
         own, begins = np.unique(slot, return_index=True)
         spans = list(zip(begins, np.append(begins[1:], len(codes))))
@@ -134,36 +124,23 @@ def _totals(rows: pa.Table) -> pa.Table:
 
 def _scored(order: int, backoff: float):
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = documents.column("text").to_pylist()
-        known, _ = _counted(texts, order)
+        grams = _Grams(documents.column("text").to_pylist(), order)
         answers = answers.sort_by("slot")  # slots follow the order of the n-grams' codes
         total = np.concatenate([_unpacked(x, n) for x, n in zip(
-            answers.column("totals").to_pylist(), answers.column("size").to_pylist())]
-        ).astype(np.int64)
-
-        def others(grams):  # occurrences besides the one that is scored
-            codes, place = np.unique(_codes(grams), return_inverse=True)  # sorted: found faster
-            return (total[np.searchsorted(known, codes)] - 1)[place]
-
-        sums, sizes = [], []
-        for words, starts in _chunks(texts, order):
-            grams, _, ends = _distinct(words, starts, order)
-            value = np.full(len(grams), np.nan)
-            for size in range(order, 0, -1):
-                left = np.flatnonzero(np.isnan(value))
-                seen = others(grams[left, order - size:])
-                use, seen = left[seen > 0], seen[seen > 0]
-                context = others(grams[use, order - size:-1])
-                value[use] = np.log(seen / context) + (order - size) * np.log(backoff)
-            new = np.isnan(value)  # the only occurrence of its last word
-            value[new] = order * np.log(backoff) - np.log(np.maximum(1, others(grams[:1, :0])))
-            running = np.concatenate([[0], np.cumsum(np.where(ends < 0, 0, value[ends]))])
-            stops = np.append(starts[1:], len(words))
-            sums.append(running[stops] - running[starts + 2 * order - 2])
-            sizes.append(stops - starts - 2 * order + 2)
-        sums, sizes = np.concatenate(sums), np.concatenate(sizes)
-        return pa.table({"key": documents.column("key"), "n_scored": pa.array(sizes),
-                         "log_score": pa.array(np.where(sizes > 0, sums, 0.0))})
+            answers.column("totals").to_pylist(), answers.column("size").to_pylist())])
+        others = grams.by_order(total.astype(np.int64) - 1)  # besides the one that is scored
+        # A word that occurs nowhere else:
+        value = np.full(len(grams.words), order * np.log(backoff) - np.log(max(1, others[0][0])))
+        left = np.arange(len(value))
+        for size in range(order, 0, -1):
+            seen = others[size][grams.ends[size][grams.words[left]]]
+            use, seen, left = left[seen > 0], seen[seen > 0], left[seen == 0]
+            context = others[size - 1][grams.ends[size - 1][grams.words[use] - 1]]
+            value[use] = np.log(seen / context) + (order - size) * np.log(backoff)
+        running = np.concatenate([[0], np.cumsum(value)])
+        stops = np.cumsum(grams.sizes)
+        return pa.table({"key": documents.column("key"), "n_scored": pa.array(grams.sizes),
+                         "log_score": pa.array(running[stops] - running[stops - grams.sizes])})
     return score
 
 
