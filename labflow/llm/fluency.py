@@ -10,12 +10,12 @@ in the corpus backs off to its shorter ending.
 
 from __future__ import annotations
 
-from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from xxhash import xxh3_64_intdigest
 
 from labflow.llm.decontamination import words_of
 from labflow.llm.tables import read_table
@@ -45,8 +45,7 @@ class _Grams:
         marks = 2 * (order - 1)
         self.first = np.cumsum(self.sizes + marks) - self.sizes  # each text's first word
         coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
-        word = np.array([int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-                         for w in coded.dictionary.to_pylist()] + [_START], np.uint64)
+        word = np.array([*map(xxh3_64_intdigest, coded.dictionary.to_pylist()), _START], np.uint64)
         self.words = np.repeat(self.first - np.cumsum(self.sizes) + self.sizes, self.sizes)
         self.words += np.arange(len(self.words))  # places of all words
         own = np.full(self.sizes.sum() + marks * len(texts), len(word) - 1)
@@ -58,14 +57,13 @@ class _Grams:
         self.ends, codes = [np.zeros(len(own), np.int64)], [np.ones(1, np.uint64)]
         counts = [np.array([len(places)])]
         for _ in range(order):
-            before = self.ends[-1][places - 1]
-            pairs, first, number, many = np.unique(
-                before * len(word) + own[places], return_index=True, return_inverse=True,
+            pairs, number, many = np.unique(
+                self.ends[-1][places - 1] * len(word) + own[places], return_inverse=True,
                 return_counts=True)
             ends = np.full(len(own), number[0] if len(number) else 0)  # start marks alone
             ends[places] = number
             self.ends.append(ends)
-            codes.append(_longer(codes[-1][before[first]], word[own[places[first]]]))
+            codes.append(_longer(codes[-1][pairs // len(word)], word[pairs % len(word)]))
             counts.append(many)
         self._many = [len(c) for c in codes]
         codes = np.concatenate(codes)
