@@ -25,7 +25,7 @@ _REMEMBERED = 1_000_000  # words whose likelihoods one worker keeps
 _UNSEEN = 1e-9  # probability of a character that no piece covers
 _WORD_START = "▁"  # stands before a word in the vocabulary's pieces
 _SHORT = 30  # characters of a word whose probability a double holds for certain
-_LONGEST = 24  # characters of the longest piece used
+_STRETCH = 1000  # characters of a word that are segmented together
 
 
 def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[str]:
@@ -36,7 +36,7 @@ def vocabulary_pieces(folder: str | None = None, name: str = "piece_bpe_32k.mode
         model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
     pieces = [model.id_to_piece(i).lower() for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return sorted({p for p in pieces if len(p) <= _LONGEST})
+    return sorted(set(pieces))
 
 
 class PieceModel:
@@ -82,27 +82,28 @@ class PieceModel:
         return sums, logs
 
     def log_likelihoods(self, words: list[str]) -> np.ndarray:
-        """[word, language]: natural logarithm of the probability of each word."""
+        """[word, language]: natural logarithm of the probability of each word.
+        Words longer than ``_STRETCH`` are cut, and each stretch is segmented alone."""
         result = np.zeros((len(words), len(self.languages)))
-        for rows in _by_length(words):
-            sums, logs = self._forward(self._lattice([_WORD_START + words[i] for i in rows]))
-            result[rows] = np.log(sums[-1]) + logs
+        parts, owner = _stretches(words, _STRETCH)
+        for rows in _by_length(parts):
+            sums, logs = self._forward(self._lattice([parts[i] for i in rows]))
+            np.add.at(result, owner[rows], np.log(sums[-1]) + logs)
         return result
 
     def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of every piece, by language, for words that
         occur ``counts`` [word, language] times (forward-backward). Words longer
-        than ``_SHORT`` teach nothing."""
+        than ``_SHORT``, as in scripts without spaces, are learned in stretches."""
         used = np.zeros_like(self.rates)
-        for rows in _by_length(words):
-            if len(words[rows[0]]) >= _SHORT:
-                continue
-            lattice = self._lattice([_WORD_START + words[i] for i in rows])
+        parts, owner = _stretches(words, _SHORT)
+        for rows in _by_length(parts):
+            lattice = self._lattice([parts[i] for i in rows])
             many, size, width = lattice.shape
             ahead, _ = self._forward(lattice)
             behind = np.zeros_like(ahead)
             behind[size] = 1
-            weight = counts[rows] / ahead[size]
+            weight = counts[owner[rows]] / ahead[size]
             for end in range(size, 0, -1):
                 for length in range(1, min(end, width) + 1):
                     piece = lattice[:, end - 1, length - 1]
@@ -112,6 +113,18 @@ class PieceModel:
         return used[:-2]
 
 
+def _stretches(words: list[str], most: int) -> tuple[list[str], np.ndarray]:
+    """The words with their start marks, cut after every ``most`` characters, and
+    the word that each stretch belongs to."""
+    parts, owner = [], []
+    for i, word in enumerate(words):
+        word = _WORD_START + word
+        for at in range(0, len(word), most):
+            parts.append(word[at:at + most])
+            owner.append(i)
+    return parts, np.array(owner, np.int64)
+
+
 def _by_length(words: list[str], most: int = 20_000):
     """Positions of words of equal length, few enough to be worked on together."""
     groups = defaultdict(list)

@@ -11,13 +11,14 @@ to the search of all other shards.
 from __future__ import annotations
 
 import pickle
+from decimal import Decimal
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from labflow.llm.tables import map_batches, read_table
+from labflow.llm.tables import join_counts, map_batches, read_table
 from labflow.session import materialize
 
 _SHARD_ROWS = 16384
@@ -119,8 +120,10 @@ def _packed(rows: DataFrame, group: list[str], scale: int, build) -> DataFrame:
     """One row per group: its name and ``build(ids, whole-number vectors)``, pickled."""
     def pack(name, table):
         ids = table.column("id").combine_chunks()
-        vectors = np.floor(scale * _numbers(table.column("vector").combine_chunks()
-                                            ).astype(np.float64)).astype(np.int64)
+        with np.errstate(over="ignore"):
+            vectors = np.floor(scale * _numbers(table.column("vector").combine_chunks()
+                                                ).astype(np.float64))
+        vectors = np.clip(vectors, -_EXACT, _EXACT).astype(np.int64)
         return pa.table({**{g: pa.array([n.as_py()], pa.int32()) for g, n in zip(group, name)},
                          "blob": pa.array([pickle.dumps(build(ids.to_numpy(), vectors))],
                                           pa.binary())})
@@ -138,31 +141,32 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
     is never among its results. Vectors that are null, empty, or hold null or
     non-finite components take no part, nor do rows with a null key; a query
     meets vectors of its own length only. Rows that repeat a key are kept. Empty
-    tables give an empty result; other columns are not read.
+    tables give an empty result; other columns are not read. Scaled components
+    beyond 2^53 count as 2^53 (with their sign), and a score beyond the range of
+    ``bigint`` is ranked by its true value but returned as the end of that range.
     """
     named = [F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>")
              .alias("vector")]
     points, asked = _usable(rows.select(*named)), _usable(queries.select(*named))
-    sized = points.groupBy(F.size("vector").alias("width")).count()
-    shards = {r.width: -(-r["count"] // _SHARD_ROWS) for r in sized.limit(10_000).collect()}
-    if not shards:
-        shards = {0: 1}
-    per_width = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])
-    points = points.withColumn("width", F.size("vector")).withColumn(
-        "shard", F.pmod(F.xxhash64("id", "vector"), per_width[F.col("width")]).cast("int"))
+    points = points.withColumn("width", F.size("vector"))
+    sized = materialize(points.groupBy("width").agg(F.count("*").alias("n")).withColumn(
+        "shards", F.ceil(F.col("n") / _SHARD_ROWS).cast("int")), "vector-lengths")
+    points = join_counts(points, sized, "width").withColumn(
+        "shard", F.pmod(F.xxhash64("id", "vector"), "shards").cast("int"))
     trees = materialize(_packed(
         points, ["width", "shard"], scale, lambda ids, vectors: vars(KdTree(ids, vectors))),
         "kd-trees")
 
     asked = asked.withColumn("width", F.size("vector"))
-    many = asked.groupBy("width").count().select(
-        "width", F.ceil(F.col("count") / _QUERY_ROWS).cast("int").alias("blocks"))
-    asked = asked.join(many, "width").withColumn(
+    many = asked.groupBy("width").agg(F.count("*").alias("n")).withColumn(
+        "blocks", F.ceil(F.col("n") / _QUERY_ROWS).cast("int"))
+    many = materialize(many.join(sized.select("width"), "width", "left_semi"), "query-lengths")
+    asked = join_counts(asked, many, "width").withColumn(
         "block", F.pmod(F.xxhash64("id", "vector"), "blocks").cast("int"))
     blocks = _packed(asked, ["width", "block"], scale, lambda ids, vectors: (ids, vectors))
-    blocks = materialize(blocks.where(F.col("width").isin(list(shards))), "query-blocks")
-    blocks = blocks.withColumn("shards", per_width[F.col("width")]).withColumnRenamed(
-        "blob", "queries").withColumn("home", F.pmod("block", "shards"))
+    blocks = materialize(blocks.join(sized.select("width", "shards"), "width"), "query-blocks")
+    blocks = blocks.withColumnRenamed("blob", "queries").withColumn(
+        "home", F.pmod("block", "shards"))
 
     first = blocks.withColumn("shard", F.col("home")).withColumn("floors", F.lit(None).cast("binary"))
     first = materialize(_searched(first, trees, k), "first-shards")
@@ -175,7 +179,9 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
         "width", "block", F.explode("found").alias("x")).select("width", "block", "x.*")
     return results.withColumn("query", F.struct("width", "block", "place")).withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(key), "score")
+        "query_id", "rank", F.col("id").alias(key),
+        F.least(F.greatest("score", F.lit(Decimal(-2 ** 63))), F.lit(Decimal(2 ** 63 - 1)))
+        .cast("bigint").alias("score"))
 
 
 def _searched(pairs: DataFrame, trees: DataFrame, k: int) -> DataFrame:
@@ -192,18 +198,18 @@ def _searched(pairs: DataFrame, trees: DataFrame, k: int) -> DataFrame:
                 known = pickle.loads(floors) if floors else [None] * len(ids)
                 found = KdTree.restored(tree).search(vectors, ids, k, known)
                 kth = [x[-1][0] if len(x) == k else None for x in found]
-                rows = [{"query_id": int(q), "place": p, "id": i, "score": s}
+                rows = [{"query_id": int(q), "place": p, "id": i, "score": Decimal(s)}
                         for p, (q, x) in enumerate(zip(ids, found)) for s, i in x]
                 yield pa.RecordBatch.from_pylist(
                     [{"width": width, "block": block, "floors": pickle.dumps(kth), "found": rows}],
                     schema=pa.schema([("width", pa.int32()), ("block", pa.int32()),
                                       ("floors", pa.binary()), ("found", pa.list_(pa.struct(
                                           [("query_id", pa.int64()), ("place", pa.int32()),
-                                           ("id", pa.int64()), ("score", pa.int64())])))]))
+                                           ("id", pa.int64()), ("score", pa.decimal128(38))])))]))
 
     return map_batches(joined.repartition("width", "block", F.xxhash64("blob")), search,
                        "width int, block int, floors binary, found array<struct<query_id: bigint, "
-                       "place: int, id: bigint, score: bigint>>")
+                       "place: int, id: bigint, score: decimal(38, 0)>>")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

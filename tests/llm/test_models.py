@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from labflow.llm import fluency, toxicity
+from labflow.llm import fluency, nearest, toxicity
 from labflow.llm.fluency import score_fluency
 from labflow.llm.language import PieceModel, identify_language, learn_languages, vocabulary_pieces
 from labflow.llm.nearest import KdTree, top_k
@@ -144,3 +144,37 @@ def test_fluency_tells_prose_from_shuffled_words(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.mean_score for r in score_fluency(docs).collect()}
     assert max(got[i] for i in got if i % 10 == 0) < min(got[i] for i in got if i % 10)
+
+
+def test_top_k_with_huge_components_and_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_SHARD_ROWS", 40)
+    monkeypatch.setattr(nearest, "_QUERY_ROWS", 7)
+    rng = np.random.default_rng(8)
+    rows = [(i, [int(x) for x in rng.integers(-5, 6, 3 + i % 2)]) for i in range(300)]
+    rows += [(300, [10 ** 8] * 3), (301, [-10 ** 8, 0, 0]), (302, [10 ** 300] * 3)]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows],
+                                  "vec_id long, embedding array<double>")
+    got = {}
+    for r in top_k(table, table.where("vec_id % 10 = 0"), 4).collect():
+        got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    whole = {i: [max(-2 ** 53, min(2 ** 53, 1024 * x)) for x in v] for i, v in rows}
+    for query in range(0, 301, 10):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i)
+                        for i, v in whole.items() if i != query and len(v) == len(whole[query]))
+        assert got[query] == {n + 1: (i, max(-2 ** 63, min(2 ** 63 - 1, -s)))
+                              for n, (s, i) in enumerate(scores[:4])}
+
+
+def test_languages_without_spaces(spark):
+    """Two made-up languages whose lines are single long words."""
+    rng = random.Random(5)
+    letters = {"aa": "的一是不了在人有我他", "bb": "のにはをたがでてとし"}
+    rows = [(i, "".join(rng.choices(letters[lang], k=60)), lang)
+            for i, lang in enumerate(["aa", "bb"] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(docs.where("doc_id < 40"), vocabulary_pieces())
+    got = {r.doc_id: r.lang_pred for r in identify_language(docs, model).collect()}
+    assert all(got[i] == lang for i, _, lang in rows)
+    long = "ab" * 3000  # cut into stretches; the sum stays close to that of one piece
+    parts = model.log_likelihoods([long[:999], long])
+    assert np.isfinite(parts).all() and (parts[1] < parts[0]).all()
