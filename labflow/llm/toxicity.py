@@ -6,7 +6,8 @@ with these examples by exact cosine. The inverted index keeps examples in blocks
 and, for each term, the largest weight in each block: blocks are opened in the
 order of their best possible cosine, and the search ends when no block can hold
 a nearer example. The nearest examples vote with their cosines, and are the
-score's evidence.
+score's evidence. A vote's score is the share of label 1 that examples with such
+votes had themselves, so scores read as probabilities.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from labflow.session import materialize
 _BLOCK = 64  # examples in one block of the index
 _STARTS = (4, 6, 8)  # bytes of a word's beginnings
 _OFTEN = (2, 4)  # a beginning this frequent in a text is a term of its own
+_SURPRISE = 12  # least likelihood ratio (twice its logarithm) of a telling term
 _DOUBT = 0.5  # cosine's worth of votes that the rate of plain examples has
 
 
@@ -72,16 +74,19 @@ def term_counts(words: list[bytes], known: TellingTerms | None = None) -> Counte
 class ExampleIndex:
     """TF-IDF vectors of the examples as a block-max inverted index."""
 
-    def __init__(self, idf: TellingTerms, examples: list[tuple[int, int, dict]]):
-        self.idf = idf
-        plain = [label for _, label, terms in examples if not terms]
+    def __init__(self, idf: TellingTerms, examples: list[tuple[int, int, int, dict]],
+                 neighbours: int):
+        """``examples``: id, hash of the text, label and term counts."""
+        self.idf, self.neighbours = idf, neighbours
+        plain = [label for _, _, label, terms in examples if not terms]
         self.rate = (sum(plain) + 0.5) / (len(plain) + 1.0)  # of examples without terms
-        examples = [e for e in examples if e[2]]
-        self.ids = [i for i, _, _ in examples]
-        self.labels = np.array([label for _, label, _ in examples], np.float64)
+        examples = [e for e in examples if e[3]]
+        self.ids = [e[0] for e in examples]
+        self.texts = np.array([e[1] for e in examples], np.int64)
+        self.labels = np.array([e[2] for e in examples], np.float64)
         blocks = -(-len(examples) // _BLOCK)
         lists: dict[bytes, tuple[list, list]] = {t: ([], []) for t in idf}
-        for row, (_, _, terms) in enumerate(examples):
+        for row, (_, _, _, terms) in enumerate(examples):
             for term, weight in self.unit(terms).items():
                 lists[term][0].append(row)
                 lists[term][1].append(weight)
@@ -92,6 +97,8 @@ class ExampleIndex:
             np.maximum.at(most, rows // _BLOCK, weights)
             self.postings[term] = rows, weights
             self.most[term] = most
+        votes = np.array([self.vote(terms, text)[0] for _, text, _, terms in examples])
+        self.steps, self.shares = rising_shares(votes, self.labels)
 
     def unit(self, counts: dict[bytes, int]) -> dict[bytes, float]:
         """TF-IDF weights of length 1."""
@@ -99,8 +106,11 @@ class ExampleIndex:
         size = math.sqrt(sum(w * w for w in weights.values()))
         return {t: w / size for t, w in weights.items()}
 
-    def nearest(self, counts: dict[bytes, int], own, k: int) -> list[tuple[float, int]]:
-        """The ``k`` examples of largest cosine (above 0), but for ``own``."""
+    def nearest(self, counts: dict[bytes, int], text: int | None,
+                k: int) -> list[tuple[float, int]]:
+        """The ``k`` examples of largest cosine (above 0), but for those whose
+        text has the hash ``text``."""
+        same = np.flatnonzero(self.texts == text)
         query = self.unit(counts)
         bounds = sum(w * self.most[t] for t, w in query.items())
         best: list[tuple[float, int]] = []
@@ -114,25 +124,44 @@ class ExampleIndex:
                 rows, weights = self.postings[term]
                 part = opened[rows // _BLOCK]
                 cosines[rows[part]] += weight * weights[part]
+            cosines[same] = 0
             rows = np.flatnonzero(cosines)
-            rows = rows[np.argsort(-cosines[rows], kind="stable")[:k + 1]]
-            found = [(float(cosines[i]), int(i)) for i in rows
-                     if own is None or self.ids[i] != own]
+            rows = rows[np.argsort(-cosines[rows], kind="stable")[:k]]
+            found = [(float(cosines[i]), int(i)) for i in rows]
             best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
             at, many = at + many, 2 * many
         return best
 
-    def score(self, text: bytes | None, own, k: int) -> tuple[float, list[tuple[float, int]]]:
+    def vote(self, counts: dict[bytes, int], text: int | None) -> tuple[float, list]:
         """The votes' mean, from 0 to 1, and the examples that voted."""
-        counts = term_counts(words_of(text), self.idf)
-        near = self.nearest(counts, own, k) if counts else []
+        near = self.nearest(counts, text, self.neighbours) if counts else []
         votes = sum(c * self.labels[i] for c, i in near)
         return (votes + _DOUBT * self.rate) / (sum(c for c, _ in near) + _DOUBT), near
 
+    def score(self, text: bytes | None, own: int | None) -> tuple[float, list]:
+        """The text's calibrated score, and the examples that voted."""
+        vote, near = self.vote(term_counts(words_of(text), self.idf), own)
+        return float(np.interp(vote, self.steps, self.shares)) if near else self.rate, near
+
+
+def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean votes, ascending, and the share of label 1 at each, which never falls:
+    neighbours whose shares would fall are put together. One doubtful example of
+    each label stands at either end."""
+    runs: list[list[float]] = []  # examples, sum of votes, sum of labels
+    order = np.argsort(votes, kind="stable")
+    for vote, label in [(0.0, 0.0), *zip(votes[order], labels[order]), (1.0, 1.0)]:
+        runs.append([1, float(vote), float(label)])
+        while len(runs) > 1 and (runs[-2][2] * runs[-1][0] >= runs[-1][2] * runs[-2][0]):
+            last = runs.pop()
+            runs[-1] = [a + b for a, b in zip(runs[-1], last)]
+    many, votes, ones = np.array(runs).T
+    return votes / many, ones / many
+
 
 def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                    key: str = "doc_id", text: str = "text", most_examples: int = 12_000,
-                   most_terms: int = 4096) -> ExampleIndex:
+                   most_terms: int = 4096, neighbours: int = 15) -> ExampleIndex:
     """Index ``most_examples`` labelled documents (those whose keys have the
     smallest hashes; all, if there are fewer) over the ``most_terms`` terms that
     tell the label best. Rows of ``labels`` with a null key or label are left
@@ -141,7 +170,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
               .groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("key"), "key").limit(most_examples))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    sample = materialize(texts.join(chosen, "key"), "labelled-examples")
+    sample = materialize(texts.join(chosen, "key").withColumn("own", F.xxhash64("text")),
+                         "labelled-examples")
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     ones, zeros = totals.get(1, 0), totals.get(0, 0)
     kind = sample.schema["key"].dataType.simpleString()
@@ -151,16 +181,15 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
             for batch in even_batches(batches, "text"):
                 terms = [term_counts(words_of(t), known) for t in batch.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), batch.column("label"),
+                    [batch.column("key"), batch.column("own"), batch.column("label"),
                      pa.array([list(t.items()) for t in terms], pa.map_(pa.binary(), pa.int32()))],
-                    names=["key", "label", "terms"])
-        return map_batches(sample, count, f"key {kind}, label int, terms map<binary, int>")
+                    names=["key", "own", "label", "terms"])
+        return map_batches(sample, count,
+                           f"key {kind}, own bigint, label int, terms map<binary, int>")
 
     seen = materialize(counted().select("label", F.explode(F.map_keys("terms")).alias("term")).groupBy(
         "term").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")), "term-counts")
     # Likelihood-ratio test: is the term's share among label 1 larger by chance?
-    # The more terms there are, the more must speak against chance.
-    least = 2 * math.log(seen.count() + 1)
     share = (F.col("a") + F.col("b")) / F.lit(max(1, ones + zeros))
 
     def surprise(many, total):
@@ -170,33 +199,35 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                 + surprise(F.col("b"), zeros * share)
                 + surprise(zeros - F.col("b"), zeros * (1 - share)))
     telling = (seen.where((F.col("a") > 2) & (F.col("a") * zeros > F.col("b") * ones))
-               .select("term", share.alias("share"), gain.alias("gain")).where(F.col("gain") > least)
+               .select("term", share.alias("share"), gain.alias("gain")).where(F.col("gain") > _SURPRISE)
                .orderBy(F.desc("gain"), "term").limit(most_terms))
     idf = TellingTerms({bytes(r.term): 1 - math.log(r.share) for r in telling.collect()})
     rows = counted(idf).collect()  # at most most_examples rows of known terms
-    return ExampleIndex(idf, sorted(((r["key"], r.label, {bytes(t): n for t, n in r.terms.items()})
-                                     for r in rows), key=lambda e: (e[0], e[1])))
+    examples = [(r["key"], r.own, r.label, {bytes(t): n for t, n in r.terms.items()})
+                for r in rows]
+    return ExampleIndex(idf, sorted(examples, key=lambda e: e[:3]), neighbours)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, key: str = "doc_id",
-                   text: str = "text", neighbours: int = 15, own: str | None = None) -> DataFrame:
+                   text: str = "text") -> DataFrame:
     """``key``, ``score`` (0 to 1) and ``evidence`` (the nearest examples with
     their cosine and label) of every row of ``docs``.
 
     A text that shares no telling term with any example, an empty or a null one
-    included, gets the rate of label 1 among such examples. A document never
-    votes for itself: ``own`` names the column with its id, if ``key`` is another. Null and repeated keys keep a row each; other columns are
-    not read; an empty table gives an empty result.
+    included, gets the rate of label 1 among such examples. Examples with the
+    very same text have no vote, so a document's own label doesn't count. Null and
+    repeated keys keep a row each; other columns are not read; an empty table
+    gives an empty result.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(own or key).alias("own"),
-                       F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")
+                       ).withColumn("own", F.xxhash64("text"))
 
     def score(batches):
         for batch in even_batches(batches, "text"):
             scores, evidence = [], []
-            for doc, content in zip(batch.column("own").to_pylist(),
+            for own, content in zip(batch.column("own").to_pylist(),
                                     batch.column("text").to_pylist()):
-                value, near = index.score(content, doc, neighbours)
+                value, near = index.score(content, own)
                 scores.append(value)
                 evidence.append([{"example": index.ids[i], "cosine": c,
                                   "label": int(index.labels[i])} for c, i in near[:3]])
@@ -225,8 +256,11 @@ def toxic_documents(spark: SparkSession, folder: str, threshold: float = 0.7) ->
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more."""
+    """``docs`` without the rows that score ``threshold`` or more.
+
+    Rows with a null or an empty text are scored like any without telling terms;
+    all columns and repeated rows are kept as they are.
+    """
     index = learn_examples(docs, labels.where(~_held_out()))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    scored = score_toxicity(rows, index, "row", own="doc_id")
+    scored = score_toxicity(docs.select(F.struct(*docs.columns).alias("row"), "text"), index, "row")
     return scored.where(F.col("score") < threshold).select("row.*")

@@ -59,17 +59,38 @@ def test_toxicity_on_held_out_rows(spark):
 
 def test_own_label_does_not_decide_removal(spark):
     text = "vile grubworm in a plain sentence"  # made up for the test
-    rows = [(i, text if i % 4 == 0 else "a plain sentence", int(i % 4 == 0 and i % 3 > 0))
-            for i in range(120)]
+    rows = [(i, f"{text} {i % 7}" if i % 4 == 0 else "a plain sentence", int(i % 4 == 0 and i % 3 > 0))
+            for i in range(240)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     docs, labels = table.drop("toxic"), table.drop("text")
     index = learn_examples(docs, labels.where(~toxicity._held_out()))
-    scores = {r.doc_id: r.score for r in score_toxicity(docs, index, neighbours=15).collect()}
-    levels = sorted({round(s, 9) for s in scores.values()})
-    assert len(levels) > 2  # documents with the same text differ by their own vote alone
-    level = (levels[-1] + levels[-2]) / 2
+    scores = {r.doc_id: (r.score, r.evidence) for r in score_toxicity(docs, index).collect()}
+    texts = {i: t for i, t, _ in rows}
+    by_text = {}
+    for i, (score, evidence) in scores.items():
+        by_text.setdefault(texts[i], set()).add(score)
+        assert all(texts[e.example] != texts[i] for e in evidence)
+    assert all(len(s) == 1 for s in by_text.values())  # the id plays no part
+    level = sorted(s for s, _ in scores.values())[-1]
     kept = {r.doc_id for r in remove_toxic(docs, labels, level).collect()}
-    assert kept == {i for i, s in scores.items() if s < level}
+    assert kept == {i for i, (s, _) in scores.items() if s < level}
+
+
+def test_nearest_examples_equal_brute_force():
+    rng = random.Random(9)
+    idf = toxicity.TellingTerms({b"t%d" % i: 1 + rng.random() * 5 for i in range(40)})
+    examples = [(i, i % 290, int(rng.random() < 0.3),
+                 {t: rng.randint(1, 4) for t in rng.sample(sorted(idf), rng.randint(0, 6))})
+                for i in range(400)]
+    index = toxicity.ExampleIndex(idf, examples, 7)
+    assert (np.diff(index.steps) >= 0).all() and (np.diff(index.shares) > 0).all()
+    for _, text, _, terms in examples[::5]:
+        query = index.unit(terms) if terms else {}
+        cosines = sorted((sum(w * index.unit(e[3]).get(t, 0) for t, w in query.items())
+                          for e in examples if e[3] and e[1] != text), reverse=True)
+        got = [c for c, _ in index.nearest(terms, text, 7)] if terms else []
+        assert np.allclose(got, [c for c in cosines[:7] if c > 0][:len(got)])
+        assert len(got) == len([c for c in cosines[:7] if c > 0]) * bool(terms)
 
 
 def test_all_segmentations_are_summed():
