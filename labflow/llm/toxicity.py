@@ -27,7 +27,6 @@ from labflow.session import materialize
 _BLOCK = 64  # examples in one block of the index
 _STARTS = (4, 6, 8)  # bytes of a word's beginnings
 _OFTEN = (2, 4)  # a beginning this frequent in a text is a term of its own
-_SURPRISE = 12  # least likelihood ratio (twice its logarithm) of a telling term
 _DOUBT = 0.5  # cosine's worth of votes that the rate of plain examples has
 
 
@@ -97,8 +96,7 @@ class ExampleIndex:
             np.maximum.at(most, rows // _BLOCK, weights)
             self.postings[term] = rows, weights
             self.most[term] = most
-        votes = np.array([self.vote(terms, text)[0] for _, text, _, terms in examples])
-        self.steps, self.shares = rising_shares(votes, self.labels)
+        self.steps, self.shares = [0.0, 1.0], [0.0, 1.0]  # not calibrated yet
 
     def unit(self, counts: dict[bytes, int]) -> dict[bytes, float]:
         """TF-IDF weights of length 1."""
@@ -149,7 +147,7 @@ def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     neighbours whose shares would fall are put together. One doubtful example of
     each label stands at either end."""
     runs: list[list[float]] = []  # examples, sum of votes, sum of labels
-    order = np.argsort(votes, kind="stable")
+    order = np.lexsort((-labels, votes))  # equal votes end in one run
     for vote, label in [(0.0, 0.0), *zip(votes[order], labels[order]), (1.0, 1.0)]:
         runs.append([1, float(vote), float(label)])
         while len(runs) > 1 and (runs[-2][2] * runs[-1][0] >= runs[-1][2] * runs[-2][0]):
@@ -190,6 +188,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     seen = materialize(counted().select("label", F.explode(F.map_keys("terms")).alias("term")).groupBy(
         "term").agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b")), "term-counts")
     # Likelihood-ratio test: is the term's share among label 1 larger by chance?
+    # The more terms there are, the more must speak against chance.
+    least = 2 * math.log(seen.count() + 1)
     share = (F.col("a") + F.col("b")) / F.lit(max(1, ones + zeros))
 
     def surprise(many, total):
@@ -199,13 +199,26 @@ def learn_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic",
                 + surprise(F.col("b"), zeros * share)
                 + surprise(zeros - F.col("b"), zeros * (1 - share)))
     telling = (seen.where((F.col("a") > 2) & (F.col("a") * zeros > F.col("b") * ones))
-               .select("term", share.alias("share"), gain.alias("gain")).where(F.col("gain") > _SURPRISE)
+               .select("term", share.alias("share"), gain.alias("gain")).where(F.col("gain") > least)
                .orderBy(F.desc("gain"), "term").limit(most_terms))
     idf = TellingTerms({bytes(r.term): 1 - math.log(r.share) for r in telling.collect()})
     rows = counted(idf).collect()  # at most most_examples rows of known terms
     examples = [(r["key"], r.own, r.label, {bytes(t): n for t, n in r.terms.items()})
                 for r in rows]
-    return ExampleIndex(idf, sorted(examples, key=lambda e: e[:3]), neighbours)
+    index = ExampleIndex(idf, sorted(examples, key=lambda e: e[:3]), neighbours)
+
+    def voted(batches):
+        for batch in even_batches(batches, "text"):
+            votes = [index.vote(term_counts(words_of(t), idf), own) for t, own in zip(
+                batch.column("text").to_pylist(), batch.column("own").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([v if near else None for v, near in votes], pa.float64()),
+                 batch.column("label")], names=["vote", "label"])
+
+    votes = map_batches(sample, voted, "vote double, label int").where("vote is not null").collect()
+    index.steps, index.shares = rising_shares(np.array([r.vote for r in votes], np.float64),
+                                              np.array([r.label for r in votes], np.float64))
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, key: str = "doc_id",

@@ -83,7 +83,6 @@ def test_nearest_examples_equal_brute_force():
                  {t: rng.randint(1, 4) for t in rng.sample(sorted(idf), rng.randint(0, 6))})
                 for i in range(400)]
     index = toxicity.ExampleIndex(idf, examples, 7)
-    assert (np.diff(index.steps) >= 0).all() and (np.diff(index.shares) > 0).all()
     for _, text, _, terms in examples[::5]:
         query = index.unit(terms) if terms else {}
         cosines = sorted((sum(w * index.unit(e[3]).get(t, 0) for t, w in query.items())
@@ -93,6 +92,14 @@ def test_nearest_examples_equal_brute_force():
         assert len(got) == len([c for c in cosines[:7] if c > 0]) * bool(terms)
 
 
+def test_calibrated_shares_rise():
+    steps, shares = toxicity.rising_shares(np.array([.1, .5, .5, .5, .2, .9, .8]),
+                                           np.array([0., 1, 0, 1, 0, 1, 1]))
+    assert np.allclose(steps, [.1, .5, .9]) and np.allclose(shares, [0, 2 / 3, 1])
+    steps, shares = toxicity.rising_shares(np.zeros(0), np.zeros(0))
+    assert list(steps) == list(shares) == [0, 1]
+
+
 def test_all_segmentations_are_summed():
     pieces = ["a", "ab", "b", "▁", "▁a"]
     rates = np.array([[.3, .2], [.2, .2], [.1, .3], [.2, .1], [.2, .2]])
