@@ -47,9 +47,10 @@ def quote_sheet_conflicts(spark: SparkSession, source_dir: str, cutoff=None) ->
     """Contacts, sequencing types and lanes of new projects that the quote sheet contradicts."""
     sources = load_sources(spark, source_dir)
     core = to_core(sources)
-    quotes = reconcile.new_quotes(core.project, core.sample, core.registry, cutoff)
+    quotes = reconcile.materialized_new_quotes(core, cutoff)
     return status.quote_sheet_conflicts(
-        reconcile.projects_of_quotes(sources.project, quotes), sources.quotes)
+        reconcile.projects_of_quotes(sources.project, quotes),
+        sources.quotes.join(quotes, "quote_id", "left_semi"))
 
 
 # One of several sheet values may be shown; this takes the least as text.

@@ -15,7 +15,7 @@ from labflow.operators.status import quote_sheet_conflicts
 from labflow.plans import status
 from labflow.plans.changes import update_export
 from labflow.plans.export import export_tables
-from labflow.plans.reconciliation import samples_of_new_quotes
+from labflow.plans.reconciliation import new_quotes, samples_of_new_quotes
 from labflow.sources.tables import load_sources
 from tests.conftest import data_dir, duck, normalized
 
@@ -77,6 +77,14 @@ def test_conflicts_with_the_quote_sheet(spark, data_root, name):
     assert normalized(got) == normalized(want)
 
 
+def test_only_lines_of_new_quotes_are_compared(spark, data_root, monkeypatch):
+    folder = data_dir(data_root, "sf0.001")
+    monkeypatch.setattr(status.status, "quote_sheet_conflicts", lambda projects, lines: lines)
+    lines = status.quote_sheet_conflicts(spark, folder)
+    new = {r.quote_id for r in new_quotes(spark, folder).collect()}
+    assert {r.quote_id for r in lines.select("quote_id").collect()} <= new
+
+
 def test_conflicts_by_hand(spark):
     schema = ("id long, quote_id string, main_contact string, main_contact_email string, "
               "sequencing_type string, number_of_lanes ")
