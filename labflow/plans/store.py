@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from labflow.operators.ranges import sorted_ranges
 from labflow.sinks.versions import finish_version, latest_version, next_version
 
 _LOG = "changes"
@@ -40,8 +41,8 @@ def row_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
     """
     def digests(table: DataFrame) -> DataFrame:
         whole = F.to_json(F.struct(*sorted(table.columns)), {"ignoreNullFields": "false"})
-        return table.select("id", _project(table).alias("project"), F.sha2(whole, 256).alias(
-            "digest"))
+        return table.select("id", _project(table).alias("project"), F.unhex(
+            F.sha2(whole, 256)).alias("digest"))
 
     after = digests(new)
     before = after.limit(0) if old is None else digests(old)
@@ -63,9 +64,7 @@ def refresh_store(spark: SparkSession, root: str, extract: dict[str, DataFrame])
     old, version = latest_version(spark, root), next_version(spark, root)
     logs = []
     for name, table in extract.items():
-        order = [_project(table), F.col("id")]
-        table.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(
-            f"{version}/{name}")
+        sorted_ranges(table, _project(table)).write.parquet(f"{version}/{name}")
         before = spark.read.parquet(f"{old}/{name}") if old else None
         changes = row_changes(before, spark.read.parquet(f"{version}/{name}"))
         logs.append(changes.select(F.lit(name).alias("table_name"), "*"))

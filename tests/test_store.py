@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from labflow.operators.ranges import BLOCK_BYTES, _pack, sorted_ranges
 from labflow.plans.store import read_store, refresh_store
 
 PROJECTS = "id bigint, quote_id string, note string"
@@ -46,3 +50,23 @@ def test_refresh(spark, tmp_path):
         ("samples", 3, "update", None), ("samples", 5, "insert", 1)]
     assert content(spark, root) == [sorted(t, key=lambda r: r[0]) for t in second]
     assert refresh_store(spark, root, tables).count() == 0
+
+
+def test_rows_lie_in_sorted_ranges_and_travel_compressed(spark):
+    kinds = ["blood", "tissue", None, ""]
+    # Project 7 has most of the rows; some have no project.
+    rows = [(i, 7 if i % 4 else None if i % 3 else i % 50, kinds[i % 4], 0.5 * i,
+             dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 5, i % 60)) for i in range(20_000)]
+    table = spark.createDataFrame(
+        rows, "id bigint, project_id bigint, kind string, size double, day date, at timestamp")
+    table = table.repartition(5)
+    arranged = sorted_ranges(table, F.col("project_id"), range_rows=2_000, block_bytes=100_000)
+    parts = [part for part in arranged.rdd.glom().collect() if part]
+    assert sorted(map(tuple, (r for part in parts for r in part))) == sorted(rows)
+    keys = [(r.project_id is not None, r.project_id or 0, r.id) for part in parts for r in part]
+    assert keys == sorted(keys)
+    assert len(parts) == 10 and max(map(len, parts)) < 4_000
+
+    packed = b"".join(r.block for r in table.withColumn("p", F.lit(1).cast("bigint")).mapInArrow(
+        partial(_pack, [], BLOCK_BYTES), "range int, block binary").collect())
+    assert len(packed) < 20 * len(rows)
