@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from labflow.operators.core import to_core
 from labflow.operators.status import quote_sheet_conflicts
-from labflow.plans import status
-from labflow.plans.changes import update_export
+from labflow.plans import changes as changes_plan, status
+from labflow.plans.changes import staged_changes, update_export
 from labflow.plans.export import export_tables
 from labflow.plans.reconciliation import new_quotes, samples_of_new_quotes
 from labflow.sources.tables import load_sources
@@ -59,6 +59,40 @@ def _records(data: bytes) -> Counter:
     return Counter(map(tuple, list(csv.reader(io.StringIO(data.decode(), newline="")))[1:]))
 
 
+def test_records_of_small_files_are_not_shuffled(spark, data_root, tmp_path, monkeypatch):
+    core = to_core(load_sources(spark, data_dir(data_root, "sf0.001")))
+    export_tables(spark, core._replace(sample=core.sample.where("id % 10 <> 0")), str(tmp_path))
+    shuffled = []
+    compare = changes_plan.file_changes
+    monkeypatch.setattr(changes_plan, "file_changes", lambda old, new: shuffled.extend(
+        side.select("file_name").distinct().count() for side in (old, new)) or compare(old, new))
+    files = update_export(spark, core, str(tmp_path)).count()
+    assert files > 20 and max(shuffled) < files / 4
+
+
+@pytest.mark.parametrize("most_bytes", [0, 12, 1000])
+def test_staged_files_compare_alike_at_any_size(spark, tmp_path, most_bytes):
+    out, staging = tmp_path / "out", tmp_path / "staging"
+    out.mkdir(), staging.mkdir()
+    for name, text in {"same": 'h\n"a\nb"\nc\n', "turned": "h\nb\na\n", "more": "h\na\na",
+                       "parts": "h\na\nb\n", "gone": "h\na\nb\n", "header": "h\n",
+                       "empty": ""}.items():
+        (out / f"{name}.csv").write_text(text)
+    rows = []
+    for i, (name, text, count) in enumerate([
+            ("same", 'h\n"a\nb"\nc\n', 2), ("turned", "h\na\nb\n", 2), ("more", "h\na\nb\nb\n", 3),
+            ("parts", "h\na\nc\n", 2), ("parts", "h\nd\n", 1), ("fresh", "h\na\n", 1),
+            ("header", "h\na\n", 1), ("empty", "h\na\nb\n", 2)]):
+        (staging / f"part-{i}").write_text(text)
+        rows.append((f"{name}.csv", str(staging / f"part-{i}"), len(text), count))
+    parts = spark.createDataFrame(rows, "file_name string, path string, size long, data_rows long")
+    got = staged_changes(spark, parts, str(out), most_bytes).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("empty.csv", "new", 2, 0), ("fresh.csv", "new", 1, 0), ("gone.csv", "obsolete", 0, 2),
+        ("header.csv", "new", 1, 0), ("more.csv", "changed", 2, 1),
+        ("parts.csv", "changed", 2, 1), ("same.csv", "same", 0, 0), ("turned.csv", "same", 0, 0)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd", "sf0.01"])
 def test_status_of_every_sample(spark, data_root, name):
     folder = data_dir(data_root, name)
